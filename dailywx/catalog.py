@@ -42,6 +42,10 @@ def _classified(spark, tables_dir) -> DataFrame:
     return ingest_plan.classified_lines(_landing(spark, tables_dir))
 
 
+def _staged(spark, tables_dir) -> DataFrame:
+    return ingest_plan.stage_lines(_landing(spark, tables_dir))
+
+
 def _stored_keys(spark, tables_dir) -> DataFrame:
     return records_table(spark, tables_dir).select("station_id", "date")
 
@@ -88,13 +92,13 @@ def unparsable_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_date_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse-clean files giving some date twice, with how many dates repeat."""
-    dates = admission.file_dates(admission.parsed_records(_classified(spark, tables_dir)))
+    dates = admission.file_dates(admission.parsed_records(_staged(spark, tables_dir)))
     return admission.duplicate_date_files(dates)
 
 
 def already_loaded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse-clean files holding a station-day the records table already has."""
-    dates = admission.file_dates(admission.parsed_records(_classified(spark, tables_dir)))
+    dates = admission.file_dates(admission.parsed_records(_staged(spark, tables_dir)))
     return admission.already_loaded_files(dates, _stored_keys(spark, tables_dir))
 
 
@@ -107,9 +111,9 @@ def file_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def admitted_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of every file admitted whole, each batch judged alone."""
     land = _landing(spark, tables_dir)
-    classified = ingest_plan.classified_lines(land)
-    verdicts = admission.file_verdicts(land.files, classified, _stored_keys(spark, tables_dir))
-    return admission.admitted_records(classified, verdicts)
+    staged = ingest_plan.stage_lines(land)
+    verdicts = admission.file_verdicts(land.files, staged, _stored_keys(spark, tables_dir))
+    return admission.admitted_records(staged, verdicts)
 
 
 def ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,7 +217,7 @@ def rejected_new_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     table, reports = _new_records_table(spark, tables_dir)
     outcomes = ingest_plan.ingest(spark, land, table, reports).outcomes()
     rejected = outcomes.where(F.col("status") == DUPLICATE_KEY).select(*FILE_KEY)
-    dates = admission.file_dates(admission.parsed_records(ingest_plan.classified_lines(land)))
+    dates = admission.file_dates(admission.parsed_records(ingest_plan.stage_lines(land)))
     carried = dates.join(rejected, FILE_KEY, "left_semi")
     return (
         carried.groupBy("station_id", "date")

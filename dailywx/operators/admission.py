@@ -22,15 +22,16 @@ from dailywx.operators.lines import discover, first_bad_lines
 from dailywx.schemas import DUPLICATE_KEY, FILE_KEY, LOADED, PARSE_ERROR
 
 
-def parsed_records(classified: DataFrame) -> DataFrame:
+def parsed_records(staged: DataFrame) -> DataFrame:
     """Parsed records of files free of parse errors, one row per good line.
 
-    In such a file every four-field line parses, so the rows are selected by
-    the cheap field count and a semi-join with the clean files.
+    ``staged`` is the materialized line classification (see
+    ``dailywx.operators.lines.stage_columns``).  In a clean file every
+    four-field line parses.
     """
-    bad_files = first_bad_lines(classified).select(*FILE_KEY)
+    bad_files = first_bad_lines(staged).select(*FILE_KEY)
     return (
-        classified.where(F.col("four"))
+        staged.where(F.col("four"))
         .join(bad_files, FILE_KEY, "left_anti")
         .select("batch_id", "path", "station_id", "line_no", "date", "max_temp", "min_temp", "precipitation")
     )

@@ -70,8 +70,10 @@ def classify_lines(tagged: DataFrame) -> DataFrame:
     """Strip, split and parse every line in one projection.
 
     Adds ``stripped``, ``n_fields``, ``four`` (exactly four fields), ``f1``..``f4``,
-    ``ok`` (a four-field line that parses), ``date`` and the three measures with
-    the missing-value marker as null.  Non-four-field lines have null ``ok``.
+    ``_d``/``_max``/``_min``/``_prcp`` (each field parsed on its own, null when
+    it does not parse), ``ok`` (a four-field line that parses), ``date`` and the
+    three measures with the missing-value marker as null.  Non-four-field lines
+    have null ``ok``.
     Fields are cut with linear string scans rather than an array split, so the
     expressions stay cheap wherever the optimizer inlines them (for example
     into a filter on ``ok``).
@@ -89,6 +91,7 @@ def classify_lines(tagged: DataFrame) -> DataFrame:
         parse_int32(F.col("f3")).alias("_min"),
         parse_int32(F.col("f4")).alias("_prcp"),
     )
+    staged = parsed
     ok = (
         F.col("_d").isNotNull() & F.col("_max").isNotNull() & F.col("_min").isNotNull() & F.col("_prcp").isNotNull()
     )
@@ -102,6 +105,33 @@ def classify_lines(tagged: DataFrame) -> DataFrame:
     )
 
 
+# Columns of the typed staging copy of the lines: enough for every check,
+# report and append, without the raw text of well-formed lines.
+STAGE_COLUMNS = [
+    "batch_id",
+    "path",
+    "station_id",
+    "line_no",
+    "four",
+    "ok",
+    "date",
+    "max_temp",
+    "min_temp",
+    "precipitation",
+]
+
+
+def stage_columns(classified: DataFrame) -> DataFrame:
+    """The compact per-line result of classification.
+
+    ``stripped`` is kept only for lines that are not four fields, the only
+    ones reported as text.
+    """
+    return classified.select(
+        *STAGE_COLUMNS, F.when(~F.col("four"), F.col("stripped")).alias("stripped")
+    )
+
+
 def well_formed_lines(classified: DataFrame) -> DataFrame:
     """Lines with exactly four fields, as split and untrimmed."""
     return classified.where("four").select("batch_id", "path", "line_no", "f1", "f2", "f3", "f4")

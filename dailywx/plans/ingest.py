@@ -4,6 +4,7 @@ A run takes the pending landing batches (those the records table has not
 committed), judges their station files in batch order against the records
 already stored, and commits:
 
+0. the run's lines, parsed once into a typed staging table;
 1. the per-file outcome report, the malformed-line report and per-batch run
    totals, each under the run's own ``run_id`` partition;
 2. the admitted records, as one load of the records table, whose commit log
@@ -28,19 +29,36 @@ from dailywx.operators.ordering import resolve_in_order
 from dailywx.operators.quality import batch_order
 from dailywx.plans.store import RecordsTable, new_id
 from dailywx.schemas import DUPLICATE_KEY, FILE_KEY, LOADED
+from dailywx.session import checkpoint
 from dailywx.sources.tables import Landing
 
 log = logging.getLogger(__name__)
 
 
 def classified_lines(landing: Landing) -> DataFrame:
-    """Every line of every discovered file, stripped, split and parsed."""
+    """Every line of every discovered file, stripped, split and parsed (lazy)."""
     return lines.classify_lines(lines.station_lines(landing.files, landing.lines))
 
 
-def judge_batches_alone(landing: Landing, store_keys: DataFrame) -> DataFrame:
+def stage_lines(landing: Landing, folder: str | None = None) -> DataFrame:
+    """Parse the landing lines once into a typed staging table.
+
+    With ``folder`` the stage is written there (partitioned by batch) and
+    read back; otherwise it is a reliable checkpoint in the shared folder.
+    Every later check, report and append reads the stage, so the text is
+    parsed exactly once per run.
+    """
+    compact = lines.stage_columns(classified_lines(landing))
+    if folder is None:
+        return checkpoint(compact)
+    compact.write.mode("errorifexists").partitionBy("batch_id").parquet(folder)
+    return compact.sparkSession.read.parquet(folder)
+
+
+def judge_batches_alone(landing: Landing, store_keys: DataFrame, staged: DataFrame | None = None) -> DataFrame:
     """Verdicts when every batch is its own run against the same store."""
-    return admission.file_verdicts(landing.files, classified_lines(landing), store_keys)
+    staged = stage_lines(landing) if staged is None else staged
+    return admission.file_verdicts(landing.files, staged, store_keys)
 
 
 def file_order(landing: Landing, by: str) -> DataFrame:
@@ -59,15 +77,16 @@ def file_order(landing: Landing, by: str) -> DataFrame:
     raise ValueError(f"unknown order {by!r}")
 
 
-def judge_in_order(landing: Landing, store_keys: DataFrame, by: str = "batch") -> DataFrame:
+def judge_in_order(landing: Landing, store_keys: DataFrame, by: str = "batch",
+                   staged: DataFrame | None = None) -> DataFrame:
     """Verdicts when files are admitted one after another in ``by`` order.
 
     Each file is checked against ``store_keys`` plus the records of every file
     admitted before it.  Files that fail on their own or against the start
     store keep that verdict; the rest are resolved in order per station.
     """
-    classified = classified_lines(landing)
-    base = admission.file_verdicts(landing.files, classified, store_keys)
+    classified = stage_lines(landing) if staged is None else staged
+    base = checkpoint(admission.file_verdicts(landing.files, classified, store_keys))
     candidates = base.where((F.col("status") == LOADED) & (F.col("n_records") > 0)).select(*FILE_KEY, "station_id")
     ordered = candidates.join(file_order(landing, by), FILE_KEY)
     dates = admission.file_dates(admission.parsed_records(classified)).join(candidates.select(*FILE_KEY), FILE_KEY, "left_semi")
@@ -135,16 +154,16 @@ def ingest(
         batches = batches.join(table.committed_batches(), "batch_id", "left_anti")
     run_id = new_id()
     pending = landing.only_batches(batches)
-    verdicts = judge_in_order(pending, table.keys(), by="batch")
+    staged = stage_lines(pending, f"{reports_root}/_stage/run_id={run_id}")
+    verdicts = judge_in_order(pending, table.keys(), by="batch", staged=staged)
     _write_report(admission.outcomes(verdicts), reports_root, "outcomes", run_id)
     run = IngestRun(spark, reports_root, run_id)
     decided = run.outcomes()
-    classified = classified_lines(pending)
-    _write_report(lines.malformed_lines(classified), reports_root, "malformed_lines", run_id)
+    _write_report(lines.malformed_lines(staged), reports_root, "malformed_lines", run_id)
     order = batch_order(landing.batches).select("batch_id", "run_order")
     totals = admission.run_totals(batches.select("batch_id"), decided).join(order, "batch_id", "left")
     _write_report(totals, reports_root, "run_totals", run_id)
-    admitted = admission.admitted_records(classified, decided)
+    admitted = admission.admitted_records(staged, decided)
     table.append(admitted, batches, abort_when=abort_when)
     summary = decided.agg(
         F.count(F.lit(1)).alias("found"),

@@ -55,7 +55,13 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/dailywx/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(df):
-    """Cut lineage with a reliable checkpoint in the shared folder."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def checkpoint(df, purpose: str = "stage"):
+    """Cut lineage by writing ``df`` as Parquet under the shared folder and reading it back.
+
+    The rows are computed once, survive the loss of any executor, and later
+    reads get column pruning and filter push-down.
+    """
+    spark = df.sparkSession
+    target = fresh_dir(spark, purpose)
+    df.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dailywx.operators import admission
-from dailywx.plans.ingest import judge_in_order, classified_lines
+from dailywx.plans.ingest import judge_in_order, stage_lines
 from dailywx.plans.store import RecordsTable
 from dailywx.schemas import FILE_KEY, LANDING_FILES_SCHEMA
 from dailywx.sources.tables import Landing
@@ -59,7 +59,8 @@ class StreamIngest:
         files = listing.select("batch_id", "path", "size_bytes", "landed_at")
         lines = self.lines.join(files.select(*FILE_KEY), FILE_KEY, "left_semi")
         landing = Landing(batches=None, files=files, lines=lines)
-        verdicts = judge_in_order(landing, self.table.keys(), by="landing")
+        staged = stage_lines(landing)
+        verdicts = judge_in_order(landing, self.table.keys(), by="landing", staged=staged)
         (
             admission.outcomes(verdicts)
             .withColumn("epoch", F.lit(epoch_id).cast("bigint"))
@@ -69,7 +70,7 @@ class StreamIngest:
             .parquet(self.outcomes_path)
         )
         decided = self.spark.read.parquet(self.outcomes_path).where(F.col("epoch") == epoch_id)
-        admitted = admission.admitted_records(classified_lines(landing), decided)
+        admitted = admission.admitted_records(staged, decided)
         self.table.append(admitted, decided.select("batch_id"), abort_when=self.abort_when, unit=unit)
 
     def start(self, source: DataFrame, checkpoint_location: str, available_now: bool = True) -> StreamingQuery:
