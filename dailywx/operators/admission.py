@@ -54,10 +54,15 @@ def duplicate_date_files(dates: DataFrame) -> DataFrame:
 def stored_day_counts(dates: DataFrame, store_keys: DataFrame) -> DataFrame:
     """Per file: distinct dates already stored and distinct dates that are new.
 
-    A semi-join keeps the count exact even if the store repeated a key.
+    A semi-join keeps the count exact even if the store repeated a key.  The
+    store is first cut down to the stations these files deliver (a list with
+    one row per station, far smaller than the store), so only their history
+    is shuffled for the key join rather than the whole table.
     """
+    stations = dates.select("station_id").distinct()
+    history = store_keys.select("station_id", "date").join(stations, "station_id", "left_semi")
     stored = (
-        dates.join(store_keys.select("station_id", "date"), ["station_id", "date"], "left_semi")
+        dates.join(history, ["station_id", "date"], "left_semi")
         .groupBy(*FILE_KEY)
         .agg(F.count(F.lit(1)).alias("n_stored_days"))
     )
