@@ -35,9 +35,21 @@ from dailywx.sources.tables import Landing
 log = logging.getLogger(__name__)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a CPU-heavy pass at least one partition per core.
+
+    Large inputs already arrive in many splits and are left alone; a small
+    landing area stored in one file would otherwise be parsed by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def classified_lines(landing: Landing) -> DataFrame:
     """Every line of every discovered file, stripped, split and parsed (lazy)."""
-    return lines.classify_lines(lines.station_lines(landing.files, landing.lines))
+    return lines.classify_lines(spread(lines.station_lines(landing.files, landing.lines)))
 
 
 def stage_lines(landing: Landing, folder: str | None = None) -> DataFrame:
