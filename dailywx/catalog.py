@@ -299,6 +299,11 @@ def legacy_sentinel_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.legacy_sentinel_records(records_table(spark, tables_dir))
 
 
+def inverted_temperature_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station-years with days whose minimum temperature exceeds the maximum."""
+    return rollups.inverted_temperature_days(records_table(spark, tables_dir))
+
+
 def records_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null or repeated (station_id, date) keys in the records table."""
     return quality.key_violations(records_table(spark, tables_dir), RECORD_KEY)

@@ -351,6 +351,16 @@ SELECT CAST(row_number() OVER (ORDER BY station_id, year) AS INTEGER) AS positio
 FROM (SELECT * FROM stored_statistics WHERE year = 2010 ORDER BY station_id, year LIMIT 100 OFFSET 0)
 """
 
+INVERTED_TEMPERATURE_DAYS_SQL = """
+SELECT station_id, CAST(year(date) AS INTEGER) AS year,
+       count(*) FILTER (WHERE max_temp <> -9999 AND min_temp <> -9999) AS n_judged,
+       count(*) FILTER (WHERE max_temp <> -9999 AND min_temp <> -9999 AND min_temp > max_temp) AS n_inverted,
+       max(min_temp - max_temp) FILTER (WHERE max_temp <> -9999 AND min_temp <> -9999 AND min_temp > max_temp)
+         AS max_excess
+FROM stored_records GROUP BY ALL
+HAVING count(*) FILTER (WHERE max_temp <> -9999 AND min_temp <> -9999 AND min_temp > max_temp) > 0
+"""
+
 STORED_RECORDS_SQL = "SELECT station_id, date, max_temp, min_temp, precipitation FROM stored_records"
 
 STORED_STATISTICS_SQL = (
@@ -381,6 +391,7 @@ BY_QUERY = {
     "missing_measure_counts": MISSING_MEASURE_COUNTS_SQL,
     "dropped_station_years": DROPPED_STATION_YEARS_SQL,
     "legacy_sentinel_records": LEGACY_SENTINEL_RECORDS_SQL,
+    "inverted_temperature_days": INVERTED_TEMPERATURE_DAYS_SQL,
     "stale_statistics": STALE_STATISTICS_SQL,
     "statistics_reconciliation": STATISTICS_RECONCILIATION_SQL,
     "refresh_statistics": REFRESH_STATISTICS_SQL,

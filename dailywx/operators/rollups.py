@@ -139,3 +139,23 @@ def legacy_sentinel_records(records: DataFrame) -> DataFrame:
     hits = [F.coalesce((F.col(m) == F.lit(MISSING)).cast("int"), F.lit(0)) for m in MEASURES]
     n = hits[0] + hits[1] + hits[2]
     return records.select(*RECORD_COLUMNS, n.cast("int").alias("n_sentinels")).where(F.col("n_sentinels") > 0)
+
+
+def inverted_temperature_days(records: DataFrame) -> DataFrame:
+    """Per station-year: days whose minimum temperature exceeds the maximum.
+
+    Only days with both temperatures present (not null, not the marker) are
+    judged.  The statistics keep such days; this report lets a reviewer see
+    how many of a year's complete days are physically inconsistent.
+    """
+    both = ~is_missing(F.col("max_temp")) & ~is_missing(F.col("min_temp"))
+    inverted = both & (F.col("min_temp") > F.col("max_temp"))
+    return (
+        records.groupBy("station_id", F.year("date").cast("int").alias("year"))
+        .agg(
+            F.count_if(both).alias("n_judged"),
+            F.count_if(inverted).alias("n_inverted"),
+            F.max(F.when(inverted, F.col("min_temp") - F.col("max_temp"))).alias("max_excess"),
+        )
+        .where(F.col("n_inverted") > 0)
+    )
