@@ -25,12 +25,17 @@ from dailywx.schemas import (
 )
 
 
-def is_complete(records_cols=MEASURES):
+def is_complete(measures=MEASURES):
+    """All measures present: each is not null and not the marker.
+
+    Written as plain comparisons (null compares to null, which a filter and
+    ``count_if`` treat as false) so the scan can take them as pushed filters.
+    """
     cond = None
-    for m in records_cols:
-        c = ~is_missing(F.col(m))
+    for m in measures:
+        c = F.col(m).isNotNull() & (F.col(m) != F.lit(MISSING))
         cond = c if cond is None else cond & c
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def complete_days(records: DataFrame) -> DataFrame:
