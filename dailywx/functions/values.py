@@ -10,13 +10,28 @@ from pyspark.sql import functions as F
 from dailywx.functions.text import trim_field
 from dailywx.schemas import MISSING
 
+def _days_in_month(y: Column, m: Column) -> Column:
+    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
+    return (
+        F.when(m.isin(4, 6, 9, 11), F.lit(30))
+        .when(m == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+        .otherwise(F.lit(31))
+    )
+
+
 def parse_compact_date(text: Column) -> Column:
     """``yyyyMMdd`` as a date: eight ASCII digits, a real day, year 1 or later.
 
-    Anything else, including padding, is null.
+    Anything else, including padding, is null.  The calendar check is integer
+    arithmetic (proleptic Gregorian), and the date is only built for a valid
+    day, so no text parser runs per line.
     """
     eight_digits = (F.length(text) == 8) & (F.translate(text, "0123456789", "") == "")
-    return F.when(eight_digits & (F.substring(text, 1, 4) != "0000"), F.try_to_date(text, "yyyyMMdd"))
+    y = F.substring(text, 1, 4).cast("int")
+    m = F.substring(text, 5, 2).cast("int")
+    d = F.substring(text, 7, 2).cast("int")
+    real = (y >= 1) & m.between(1, 12) & (d >= 1) & (d <= _days_in_month(y, m))
+    return F.when(eight_digits, F.when(real, F.make_date(y, m, d)))
 
 
 def parse_int32(text: Column) -> Column:
