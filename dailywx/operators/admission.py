@@ -84,19 +84,21 @@ def already_loaded_files(dates: DataFrame, store_keys: DataFrame) -> DataFrame:
     return stored_day_counts(dates, store_keys).where(F.col("n_stored_days") > 0)
 
 
-def file_verdicts(files: DataFrame, classified: DataFrame, store_keys: DataFrame) -> DataFrame:
+def file_verdicts(files: DataFrame, classified: DataFrame, store_keys: DataFrame,
+                  dates: DataFrame | None = None) -> DataFrame:
     """Judge every discovered file against a fixed store.
 
     Returns batch_id, path, station_id, status, n_records plus the evidence
     columns first_bad_line, n_parsed, n_repeated_dates and n_stored_days.
     Every per-file table here has one row per file, so the final joins are
-    between small tables.
+    between small tables.  ``dates`` may pass in an already materialized
+    ``file_dates(parsed_records(classified))``.
     """
     facts = classified.groupBy(*FILE_KEY).agg(
         F.min(F.when(F.col("four") & ~F.col("ok"), F.col("line_no"))).alias("first_bad_line"),
         F.count_if(F.col("ok")).alias("n_parsed"),
     )
-    dates = file_dates(parsed_records(classified))
+    dates = file_dates(parsed_records(classified)) if dates is None else dates
     repeats = duplicate_date_files(dates).select(*FILE_KEY, "n_repeated_dates")
     stored = stored_day_counts(dates, store_keys).select(*FILE_KEY, "n_stored_days")
     judged = (

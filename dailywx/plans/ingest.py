@@ -98,10 +98,11 @@ def judge_in_order(landing: Landing, store_keys: DataFrame, by: str = "batch",
     store keep that verdict; the rest are resolved in order per station.
     """
     classified = stage_lines(landing) if staged is None else staged
-    base = checkpoint(admission.file_verdicts(landing.files, classified, store_keys))
+    all_dates = checkpoint(admission.file_dates(admission.parsed_records(classified)))
+    base = checkpoint(admission.file_verdicts(landing.files, classified, store_keys, dates=all_dates))
     candidates = base.where((F.col("status") == LOADED) & (F.col("n_records") > 0)).select(*FILE_KEY, "station_id")
     ordered = candidates.join(file_order(landing, by), FILE_KEY)
-    dates = admission.file_dates(admission.parsed_records(classified)).join(candidates.select(*FILE_KEY), FILE_KEY, "left_semi")
+    dates = all_dates.join(candidates.select(*FILE_KEY), FILE_KEY, "left_semi")
     decided = resolve_in_order(ordered, dates, FILE_KEY)
     blocked = F.coalesce(~F.col("admitted"), F.lit(False))
     return base.join(decided, FILE_KEY, "left").select(
