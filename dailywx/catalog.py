@@ -19,18 +19,10 @@ from dailywx.operators.quality import batch_order
 from dailywx.plans import ingest as ingest_plan
 from dailywx.plans import refresh as refresh_plan
 from dailywx.plans.store import RecordsTable, StatisticsTable
-from dailywx.schemas import (
-    DUPLICATE_KEY,
-    FILE_KEY,
-    PARSE_ERROR,
-    RECORD_COLUMNS,
-    RECORD_KEY,
-    STATISTICS_COLUMNS,
-    STATISTICS_KEY,
-)
+from dailywx.schemas import DUPLICATE_KEY, FILE_KEY, PARSE_ERROR, RECORD_KEY, STATISTICS_KEY
 from dailywx.session import fresh_dir
 from dailywx.sources import exchange
-from dailywx.sources.tables import Landing, read_table, records_table, statistics_table, table_path
+from dailywx.sources.tables import Landing, read_table, records_table, statistics_table
 from dailywx.streaming.ingest import StreamIngest, listing_stream
 
 

@@ -106,12 +106,11 @@ def _global_ranked(table: DataFrame, key: list[str]) -> DataFrame:
     return within.join(offsets, station).withColumn("_global", F.col("_before") + F.col("_in_station"))
 
 
-def _answer(reqs: DataFrame, table: DataFrame, key: list[str], second_filter: str, second_value: str,
-            columns: list[str]) -> DataFrame:
+def _answer(reqs: DataFrame, table: DataFrame, key: list[str], second_value: str, columns: list[str]) -> DataFrame:
     """Pages for requests with station / second-key filters over ``table``.
 
-    ``second_filter`` names the request column holding the parsed second key
-    (null = no filter, and ``_impossible`` marks text that matches nothing).
+    ``second_value`` names the request column holding the parsed second key
+    (null = no filter); ``_impossible`` marks filters that match nothing.
     """
     station, inner = key
     want = _wanted_ranks(reqs.where(~F.col("_impossible")))
@@ -165,13 +164,13 @@ def _statistics_requests(api_requests: DataFrame) -> DataFrame:
 def answer_record_requests(api_requests: DataFrame, records: DataFrame) -> DataFrame:
     """request_id, position and the five record columns for every valid records lookup."""
     reqs = _record_requests(api_requests)
-    return _answer(reqs, records, ["station_id", "date"], "date", "_day", RECORD_COLUMNS)
+    return _answer(reqs, records, ["station_id", "date"], "_day", RECORD_COLUMNS)
 
 
 def answer_statistics_requests(api_requests: DataFrame, statistics: DataFrame) -> DataFrame:
     """request_id, position and the five statistics columns for every valid statistics lookup."""
     reqs = _statistics_requests(api_requests)
-    return _answer(reqs, statistics, ["station_id", "year"], "year", "_year", STATISTICS_COLUMNS)
+    return _answer(reqs, statistics, ["station_id", "year"], "_year", STATISTICS_COLUMNS)
 
 
 def _match_counts(reqs: DataFrame, table: DataFrame, key: list[str], second_value: str) -> DataFrame:
