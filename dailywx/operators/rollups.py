@@ -150,7 +150,7 @@ def inverted_temperature_days(records: DataFrame) -> DataFrame:
     """Per station-year: days whose minimum temperature exceeds the maximum.
 
     Only days with both temperatures present (not null, not the marker) are
-    judged.  The statistics keep such days; this report lets a reviewer see
+    judged.  The statistics keep such days; this report lets an analyst see
     how many of a year's complete days are physically inconsistent.
     """
     both = ~is_missing(F.col("max_temp")) & ~is_missing(F.col("min_temp"))
