@@ -77,7 +77,7 @@ class StreamIngest:
         self.table.ensure()
         writer = source.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint_location)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        return writer.queryName(self.name).start()
+        return writer.start()
 
     def outcomes(self) -> DataFrame:
         """Outcome of every file the stream has processed."""
