@@ -10,38 +10,38 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailywx.llm import contamination, digest_index, packing
+from dailywx.llm import contamination, digest_index, licenses, near_duplicates, packing, quality, shard_table
 from dailywx.session import fresh_dir
 
 
-def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _partitions(spark: SparkSession) -> int:
+def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, which of its exact copies stays: texts are equal if they differ in the case of A-Z only."""
-    index = digest_index.DigestIndex(spark, fresh_dir(spark, "digest-index"), _partitions(spark))
-    return index.judge(_table(spark, tables_dir, "documents"))
+    index = digest_index.DigestIndex(spark, fresh_dir(spark, "digest-index"), partitions(spark))
+    return index.judge(table(spark, tables_dir, "documents"))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document's tokens stand in training sequences of 2048, as few as best-fit packing needs."""
-    pieces = packing.token_pieces(_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+    pieces = packing.token_pieces(table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
     return packing.pack(pieces)
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document lie in passages of 13 words that a benchmark item has too, and which items."""
     found = contamination.find_passages(
-        _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), F.struct("doc_id")
+        table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), F.struct("doc_id")
     )
     hit, n_words = contamination.words_hit(), F.col("n_words").cast("bigint")
     return found.select(
@@ -49,3 +49,27 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.array_sort("items")).cast("binary"), 256).alias("items_sha256"),
         contamination.is_contaminated(hit, n_words).alias("contaminated"),
     )
+
+
+def near_duplicates_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of each document, linked where 85 % of the four-word shingles are shared."""
+    return near_duplicates.linked_documents(table(spark, tables_dir, "documents"), shingle=4, percent=85)
+
+
+def documents_on_shards(spark: SparkSession, tables_dir: str, shards: int = 64) -> DataFrame:
+    """The shard of each document, which stays when other shards go."""
+    docs = table(spark, tables_dir, "documents").select("doc_id")
+    return shard_table.place(docs, F.col("doc_id"), [f"shard-{i:04d}" for i in range(shards)])
+
+
+def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and notices in each document."""
+    return licenses.scan_licenses(table(spark, tables_dir, "documents")).drop("spans")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each document reads like those labelled as good: its perplexity and its language's limit."""
+    good = table(spark, tables_dir, "labels").where("quality = 1")
+    return quality.judge(table(spark, tables_dir, "documents"), good).select(
+        "row.doc_id", "row.lang", F.exp("surprise").alias("perplexity"), F.exp("most").alias("limit"), "accepted"
+    )

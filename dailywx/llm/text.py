@@ -33,8 +33,8 @@ def byte_classes(separators: bytes) -> np.ndarray:
     """For each byte its lower-case form, or 0 where it separates words."""
     table = np.arange(256, dtype=np.uint8)
     table[ord("A"):ord("Z") + 1] += 32
+    table[0] = 255  # UTF-8 has no byte 255
     table[list(separators)] = 0
-    table[0] = 0
     return table
 
 
@@ -62,9 +62,8 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash for each word of the texts in order, and each text's bounds in them."""
-    low = classes[data]
+def word_spans(low: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of each word; ``low`` has the bytes' classes, and no word reaches over a text's bounds."""
     inside = low != 0
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -74,7 +73,13 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, classes: np.ndarray) -> tu
     ends = inside.copy()
     ends[:-1] &= ~inside[1:]
     ends[first[1:] - 1] = inside[first[1:] - 1]
-    stops = np.flatnonzero(ends) + 1
+    return starts, np.flatnonzero(ends) + 1
+
+
+def word_hashes(data: np.ndarray, bounds: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash for each word of the texts in order, and each text's bounds in them."""
+    low = classes[data]
+    starts, stops = word_spans(low, bounds)
     out = np.empty(len(starts), np.uint64)
     at = 0
     while at < len(starts):
