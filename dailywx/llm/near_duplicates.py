@@ -16,7 +16,7 @@ from dailywx.session import checkpoint
 
 WHITE_SPACE = b" \t\n\v\f\r"
 SLOTS = 1 << 20
-SIGNATURE_WORDS = 16
+LEAST_BITS = 1024
 
 
 class Shingles:
@@ -76,7 +76,8 @@ def _sketches(rows: DataFrame, shingles: Shingles, percent: int) -> DataFrame:
                 n = len(own)
                 sizes.append(n)
                 digests.append(b"%d:%x:%x" % (n, int(own.sum()), int(mixed(own).sum())))
-                odd = np.bincount((own >> np.uint64(40)).astype(np.int64) % (64 * SIGNATURE_WORDS), minlength=64 * SIGNATURE_WORDS) & 1
+                bits = max(LEAST_BITS, 1 << n.bit_length())
+                odd = np.bincount((own >> np.uint64(32)).astype(np.int64) % bits, minlength=bits) & 1
                 signatures.append(np.packbits(odd.astype(bool)).view(np.int64))
                 order = levels.value[(own % np.uint64(SLOTS)).astype(np.int64)].astype(np.uint64) << np.uint64(56) | own >> np.uint64(8)
                 first = n - -(-percent * n // 100) + 1 if n else 0
@@ -93,13 +94,21 @@ def _sketches(rows: DataFrame, shingles: Shingles, percent: int) -> DataFrame:
     )
 
 
+def _folded(signature: Column, size: Column) -> Column:
+    """A signature of ``size`` words, from one of that size or twice as large."""
+    halves = F.zip_with(F.slice(signature, 1, size), F.slice(signature, size + 1, size), lambda x, y: x.bitwiseXOR(y))
+    return F.when(F.size(signature) > size, halves).otherwise(signature)
+
+
 def _similar(pairs: DataFrame, sketches: DataFrame, rows: DataFrame, shingles: Shingles, percent: int) -> DataFrame:
     """The pairs (a, b) that are linked: first by their signatures, then by their whole shingle sets."""
     side = sketches.select("doc_id", "n", "signature")
     left = side.select(F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("signature").alias("s_a"))
     right = side.select(F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("signature").alias("s_b"))
+    size = F.least(F.size("s_a"), F.size("s_b"))
     differ = F.aggregate(
-        F.zip_with("s_a", "s_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x
+        F.zip_with(_folded(F.col("s_a"), size), _folded(F.col("s_b"), size), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+        F.lit(0), lambda total, x: total + x,
     )
     # Each bit that differs is at least one shingle that only one of the two has.
     may = pairs.join(left, "a").join(right, "b").where((100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
