@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from dailywx.session import checkpoint
 ORDER = 4
 SYMBOLS = 64
 START, REPEAT = 63, 62
+FILTER_BITS = 1 << 26
 
 
 def _symbol_table() -> np.ndarray:
@@ -133,6 +135,26 @@ def with_surprise(docs: DataFrame, model, carry: Column, text_col: str = "text")
     return rows.mapInArrow(score, f"row {row_type}, surprise double")
 
 
+def _members(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``rows`` whose doc_id is in ``ids``.
+
+    A bitmap of FILTER_BITS hashed ids, of one size for any input, drops most of the others before the join moves texts.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    words = ids.select(F.floor(bit / 64).cast("int").alias("word"), (bit % 64).cast("int").alias("at"))
+    found = words.groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("bits")).toArrow()
+    filled = np.zeros(FILTER_BITS // 64, np.int64)
+    filled[found["word"].to_numpy()] = found["bits"].to_numpy()
+    table = rows.sparkSession.sparkContext.broadcast(filled)
+
+    @F.pandas_udf("boolean")
+    def may_be_in(bit: pd.Series) -> pd.Series:
+        at = bit.to_numpy()
+        return pd.Series(table.value[at >> 6] >> (at & 63) & 1 == 1)
+
+    return rows.where(may_be_in(bit)).join(ids.hint("merge"), "doc_id", "left_semi")
+
+
 def judge(
     docs: DataFrame, trusted: DataFrame, carry: Column | None = None, quantile: float = 0.99, slack: float = 0.25,
     id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -146,7 +168,7 @@ def judge(
     """
     spark = docs.sparkSession
     good = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct()
-    model = spark.sparkContext.broadcast(train(texts_of(docs, id_col, text_col).join(good, "doc_id", "left_semi")))
+    model = spark.sparkContext.broadcast(train(_members(texts_of(docs, id_col, text_col), good)))
     key = F.struct(docs[id_col].alias("doc_id"), docs[lang_col].alias("lang"))
     scored = checkpoint(with_surprise(docs, model, key, text_col).select("row.*", "surprise"), "surprises")
     known = scored.join(good, "doc_id", "left_semi")
