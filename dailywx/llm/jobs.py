@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailywx.llm import contamination, digest_index, licenses, near_duplicates, packing, quality, shard_table
+from dailywx.llm import contamination, digest_index, licenses, near_duplicates, packing, quality, shard_table, token_files
 from dailywx.session import fresh_dir
 
 
@@ -73,3 +73,10 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.judge(table(spark, tables_dir, "documents"), good).select(
         "row.doc_id", "row.lang", F.exp("surprise").alias("perplexity"), F.exp("most").alias("limit"), "accepted"
     )
+
+
+def tokens_in_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document's token ids stand, read back from the coded files they were written to."""
+    folder = fresh_dir(spark, "token-files")
+    token_files.write_token_files(table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), folder)
+    return token_files.read_token_files(spark, folder, with_ids=False)
