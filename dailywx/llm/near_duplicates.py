@@ -157,7 +157,7 @@ def linked_documents(
     firsts = sketches.where("n > 0").join(groups.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     posts = firsts.select("doc_id", "n", core.alias("core"), F.posexplode("keys").alias("at", "key"))
     by_key = Window.partitionBy("key")
-    posts = posts.select("key", "doc_id", "n", (F.col("at") < F.col("core")).alias("core"))
+    posts = posts.select("key", "doc_id", "n", "at", (F.col("at") < F.col("core")).alias("core"))
     posts = posts.withColumn("many", F.count(F.lit(1)).over(by_key)).withColumn("any", F.max("core").over(by_key))
     posts = checkpoint(posts.where("many > 1 AND any").drop("many", "any"), "shared-shingles")
 
@@ -196,9 +196,11 @@ def _across_groups(posts: DataFrame, names: DataFrame, percent: int) -> DataFram
     named = checkpoint(named.withColumn("mixed", mixed_keys).where("mixed").drop("mixed"), "mixed-shingles")
 
     def side(x: str) -> list[Column]:
-        return [F.col("key"), *(F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "n", "core", "component"))]
+        return [F.col("key"), *(F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "n", "at", "component"))]
 
     pairs = named.where("core").select(side("a")).join(named.select(side("b")), "key").where(
-        f"component_a <> component_b AND struct(n_a, doc_id_a) < struct(n_b, doc_id_b) AND 100 * n_a >= {percent} * n_b"
+        f"component_a <> component_b AND struct(n_a, doc_id_a) < struct(n_b, doc_id_b) AND 100 * n_a >= {percent} * n_b "
+        # The first shingle that two sets share leaves room for the others only behind it in both.
+        f"AND {100 + percent} * least(n_a - at_a, n_b - at_b) >= {percent} * (n_a + n_b)"
     )
     return pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
