@@ -200,7 +200,7 @@ def quarantine_rejected_files(spark: SparkSession, tables_dir: str) -> DataFrame
     quarantine = land.lines.join(rejected, FILE_KEY).select("batch_id", "path", "line_no", "line", "reason")
     target = f"{reports}/quarantine"
     quarantine.write.mode("errorifexists").partitionBy("batch_id").parquet(target)
-    return spark.read.parquet(target).select("batch_id", "path", "line_no", "line", "reason")
+    return spark.read.schema(quarantine.schema).parquet(target).select("batch_id", "path", "line_no", "line", "reason")
 
 
 def rejected_new_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,7 +223,7 @@ def stream_ingest_station_files(spark: SparkSession, tables_dir: str) -> DataFra
     root = fresh_dir(spark, "stream")
     table = RecordsTable(spark, f"{root}/records", seed=records_table(spark, tables_dir)).ensure()
     job = StreamIngest(spark, "station_files", read_table(spark, tables_dir, "landing_lines"), table, f"{root}/reports")
-    source = listing_stream(spark, tables_dir, glob="landing_files.parquet")
+    source = listing_stream(spark, f"{tables_dir}/landing_files.parque[t]")
     job.start(source, f"{root}/checkpoint").awaitTermination()
     return job.outcomes()
 
@@ -233,7 +233,7 @@ def stream_ingest_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_dir(spark, "stream")
     table = RecordsTable(spark, f"{root}/records", seed=records_table(spark, tables_dir)).ensure()
     landing_lines = read_table(spark, tables_dir, "landing_lines")
-    source = listing_stream(spark, tables_dir, glob="landing_files.parquet")
+    source = listing_stream(spark, f"{tables_dir}/landing_files.parque[t]")
     stopped = StreamIngest(spark, "station_files", landing_lines, table, f"{root}/reports",
                            abort_when=F.col("date").isNotNull())
     try:

@@ -46,12 +46,20 @@ def parse_iso_date(text: str) -> _dt.date | None:
 def page_of(df: DataFrame, order: list[str], page: int, page_size: int) -> DataFrame:
     """One page in ``order``, with a 1-based ``position``.
 
-    Planned as a filtered scan under a top-k with offset; only the page itself
-    is numbered, in a single small partition.
+    Row counts per station (the first column of ``order``) tell which stations
+    hold the page; only their rows are sorted and numbered.  So a page costs the
+    same at any depth, and one past the end is empty.
     """
     offset = (page - 1) * page_size
-    rows = df.orderBy(*order).offset(offset).limit(page_size)
-    return rows.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"), *df.columns)
+    station, *rest = order
+    counts = df.groupBy(station).agg(F.count(F.lit(1)).alias("_n"))
+    after = F.sum("_n").over(Window.orderBy(station).rowsBetween(Window.unboundedPreceding, 0))
+    holding = counts.select(station, "_n", after.alias("_after")).where(
+        (F.col("_after") > offset) & (F.col("_after") - F.col("_n") < offset + page_size)
+    )
+    rank = F.row_number().over(Window.partitionBy(station).orderBy(*rest)) + F.col("_after") - F.col("_n") - offset
+    numbered = df.join(holding, station).select(rank.cast("bigint").alias("position"), *df.columns)
+    return numbered.where(F.col("position").between(1, page_size)).withColumn("position", F.col("position").cast("int"))
 
 
 def query_records(records: DataFrame, station_id: str | None = None, date: str | None = None,

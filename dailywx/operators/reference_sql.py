@@ -184,8 +184,8 @@ WHERE max_temp <> -9999 AND min_temp <> -9999 AND precipitation <> -9999
 
 YEARLY_STATISTICS_SQL = """
 SELECT station_id, CAST(year(date) AS INTEGER) AS year,
-       CAST(sum(max_temp) AS DOUBLE) / count(*) / 10.0 AS avg_max_temp,
-       CAST(sum(min_temp) AS DOUBLE) / count(*) / 10.0 AS avg_min_temp,
+       CAST(sum(max_temp) AS DOUBLE) / (10 * count(*)) AS avg_max_temp,
+       CAST(sum(min_temp) AS DOUBLE) / (10 * count(*)) AS avg_min_temp,
        CAST(sum(precipitation) AS DOUBLE) / 100.0 AS total_precipitation
 FROM stored_records
 WHERE max_temp <> -9999 AND min_temp <> -9999 AND precipitation <> -9999

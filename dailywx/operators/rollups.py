@@ -60,8 +60,8 @@ def yearly_statistics(records: DataFrame) -> DataFrame:
         .select(
             "station_id",
             F.col("year").cast("int").alias("year"),
-            scaled(F.col("_smax") / F.col("_n"), TEMPERATURE_DIVISOR).alias("avg_max_temp"),
-            scaled(F.col("_smin") / F.col("_n"), TEMPERATURE_DIVISOR).alias("avg_min_temp"),
+            (F.col("_smax") / (F.col("_n") * TEMPERATURE_DIVISOR)).alias("avg_max_temp"),
+            (F.col("_smin") / (F.col("_n") * TEMPERATURE_DIVISOR)).alias("avg_min_temp"),
             scaled(F.col("_sprcp").cast("double"), PRECIPITATION_DIVISOR).alias("total_precipitation"),
         )
     )

@@ -19,10 +19,11 @@ are appended, so appending cannot change what was decided.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dailywx.operators import admission, lines
 from dailywx.operators.ordering import resolve_in_order
@@ -35,21 +36,9 @@ from dailywx.sources.tables import Landing
 log = logging.getLogger(__name__)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a CPU-heavy pass at least one partition per core.
-
-    Large inputs already arrive in many splits and are left alone; a small
-    landing area stored in one file would otherwise be parsed by one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def classified_lines(landing: Landing) -> DataFrame:
     """Every line of every discovered file, stripped, split and parsed (lazy)."""
-    return lines.classify_lines(spread(lines.station_lines(landing.files, landing.lines)))
+    return lines.classify_lines(lines.station_lines(landing.files, landing.lines))
 
 
 def stage_lines(landing: Landing, folder: str | None = None) -> DataFrame:
@@ -64,7 +53,8 @@ def stage_lines(landing: Landing, folder: str | None = None) -> DataFrame:
     if folder is None:
         return checkpoint(compact)
     compact.write.mode("errorifexists").partitionBy("batch_id").parquet(folder)
-    return compact.sparkSession.read.parquet(folder)
+    # Without rows there are no files to take a schema from.
+    return compact.sparkSession.read.schema(compact.schema).parquet(folder)
 
 
 def judge_batches_alone(landing: Landing, store_keys: DataFrame, staged: DataFrame | None = None) -> DataFrame:
@@ -119,11 +109,18 @@ class IngestRun:
     spark: SparkSession
     reports_root: str
     run_id: str
+    schemas: dict[str, StructType] = field(default_factory=dict)
+
+    def write(self, name: str, df: DataFrame) -> None:
+        """Add this run's part of a report."""
+        df = df.withColumn("run_id", F.lit(self.run_id))
+        self.schemas[name] = df.schema
+        df.write.mode("append").partitionBy("run_id").parquet(f"{self.reports_root}/{name}")
 
     def _read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.reports_root}/{name}").where(F.col("run_id") == self.run_id).drop(
-            "run_id"
-        )
+        # A report without rows has no files, so the schema can't come from them.
+        report = self.spark.read.schema(self.schemas[name]).parquet(f"{self.reports_root}/{name}")
+        return report.where(F.col("run_id") == self.run_id).drop("run_id")
 
     def outcomes(self) -> DataFrame:
         return self._read("outcomes")
@@ -135,15 +132,6 @@ class IngestRun:
         return self._read("run_totals")
 
 
-def _write_report(df: DataFrame, reports_root: str, name: str, run_id: str) -> None:
-    (
-        df.withColumn("run_id", F.lit(run_id))
-        .write.mode("append")
-        .partitionBy("run_id")
-        .parquet(f"{reports_root}/{name}")
-    )
-
-
 def ingest(
     spark: SparkSession,
     landing: Landing,
@@ -169,13 +157,13 @@ def ingest(
     pending = landing.only_batches(batches)
     staged = stage_lines(pending, f"{reports_root}/_stage/run_id={run_id}")
     verdicts = judge_in_order(pending, table.keys(), by="batch", staged=staged)
-    _write_report(admission.outcomes(verdicts), reports_root, "outcomes", run_id)
     run = IngestRun(spark, reports_root, run_id)
+    run.write("outcomes", admission.outcomes(verdicts))
     decided = run.outcomes()
-    _write_report(lines.malformed_lines(staged), reports_root, "malformed_lines", run_id)
+    run.write("malformed_lines", lines.malformed_lines(staged))
     order = batch_order(landing.batches).select("batch_id", "run_order")
     totals = admission.run_totals(batches.select("batch_id"), decided).join(order, "batch_id", "left")
-    _write_report(totals, reports_root, "run_totals", run_id)
+    run.write("run_totals", totals)
     admitted = admission.admitted_records(staged, decided)
     table.append(admitted, batches, abort_when=abort_when)
     summary = decided.agg(

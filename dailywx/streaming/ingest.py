@@ -19,25 +19,27 @@ Late files are simply processed in the order they arrive.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from dailywx.operators import admission
 from dailywx.plans.ingest import judge_in_order, stage_lines
 from dailywx.plans.store import RecordsTable
-from dailywx.schemas import FILE_KEY, LANDING_FILES_SCHEMA
+from dailywx.schemas import FILE_KEY, LANDING_FILES_SCHEMA, OUTCOME_SCHEMA
 from dailywx.sources.tables import Landing
 
 
-def listing_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int = 1) -> DataFrame:
-    """Landing-listing rows as a stream, one listing file per micro-batch."""
-    return (
-        spark.readStream.schema(LANDING_FILES_SCHEMA)
-        .option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
-    )
+def listing_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Landing-listing rows as a stream.
+
+    ``path`` is a folder of listing files, or a pattern that matches folders or
+    files.  All files waiting at a trigger form one micro-batch, so that their
+    rows are judged in landing order however the listing was written.
+    """
+    return spark.readStream.schema(LANDING_FILES_SCHEMA).parquet(path)
 
 
 class StreamIngest:
@@ -69,7 +71,7 @@ class StreamIngest:
             .partitionBy("epoch")
             .parquet(self.outcomes_path)
         )
-        decided = self.spark.read.parquet(self.outcomes_path).where(F.col("epoch") == epoch_id)
+        decided = self._report().where(F.col("epoch") == epoch_id)
         admitted = admission.admitted_records(staged, decided)
         self.table.append(admitted, decided.select("batch_id"), abort_when=self.abort_when, unit=unit)
 
@@ -81,4 +83,13 @@ class StreamIngest:
 
     def outcomes(self) -> DataFrame:
         """Outcome of every file the stream has processed."""
-        return self.spark.read.parquet(self.outcomes_path).select("batch_id", "path", "station_id", "status", "n_records")
+        return self._report().drop("epoch")
+
+    def _report(self) -> DataFrame:
+        schema = StructType(OUTCOME_SCHEMA.fields + [StructField("epoch", LongType())])
+        try:
+            return self.spark.read.schema(schema).parquet(self.outcomes_path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)  # no micro-batch yet
