@@ -73,11 +73,15 @@ def _interpolated(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
     n = [np.count_nonzero(counts == i) for i in range(5)]
     y = n[1] / max(n[1] + 2 * n[2], 1)
     cut = np.array([0, *(min(i, max(0.1, i - (i + 1) * y * n[i + 1] / max(n[i], 1))) for i in (1, 2, 3))], np.float32)
-    cuts = cut[np.minimum(counts, 3)]
-    total = counts.sum(1, keepdims=True, dtype=np.float32)
-    seen = np.maximum(total, 1)
-    free = np.where(total, cuts.sum(1, keepdims=True) / seen, 1).astype(np.float32)
-    return (counts - cuts) / seen + free * np.tile(lower, (len(counts) // len(lower), 1))
+    out = np.empty(counts.shape, np.float32)
+    for at in range(0, len(counts), len(lower)):  # the contexts after one more symbol, so that little memory is held
+        own = counts[at:at + len(lower)]
+        cuts = cut[np.minimum(own, 3)]
+        total = own.sum(1, keepdims=True, dtype=np.float32)
+        seen = np.maximum(total, 1)
+        free = np.where(total, cuts.sum(1, keepdims=True) / seen, 1)
+        out[at:at + len(lower)] = (own - cuts) / seen + free * lower
+    return out
 
 
 def surprises(counts: np.ndarray) -> np.ndarray:
@@ -91,7 +95,8 @@ def surprises(counts: np.ndarray) -> np.ndarray:
     p = np.full((1, SYMBOLS), 1 / SYMBOLS, np.float32)
     for own in reversed(orders):
         p = _interpolated(own.reshape(-1, SYMBOLS), p)
-    return -np.log(p).ravel().astype(np.float16)
+    np.log(p, out=p)
+    return np.negative(p, out=p).ravel().astype(np.float16)
 
 
 def train(texts: DataFrame) -> np.ndarray:
