@@ -166,10 +166,10 @@ class PageModel:
         return [x[1] for x in whole]
 
     def text(self, page: str) -> str:
-        """The page's main text, a line for each block."""
+        """The page's main text, an empty line between its blocks."""
         nodes, blocks = parse(page)
         chances = self.chances(nodes)
-        return "\n".join(text for node, text in blocks if chances[node] > 0.5)
+        return "\n\n".join(text for node, text in blocks if chances[node] > 0.5)
 
 
 def extract_text(
@@ -178,8 +178,8 @@ def extract_text(
 ) -> DataFrame:
     """(page_id, url, text, n_chars) for every row: the main text of the whole page, empty if there is none.
 
-    ``labelled`` has pages (html) with their main text (text), a line for each block; up to ``most_labelled`` of them
-    train the model.  A null page is an empty one.
+    An empty line stands between blocks.  ``labelled`` has pages (html) with their main text (text), a line for each
+    block; up to ``most_labelled`` of them train the model.  A null page is an empty one.
     """
     rows = labelled.select("html", "text").dropna().limit(most_labelled).collect()
     model = pages.sparkSession.sparkContext.broadcast(PageModel([(r["html"], r["text"]) for r in rows]))

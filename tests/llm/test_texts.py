@@ -98,8 +98,8 @@ def test_main_text_of_pages(spark):
         around = f"<nav><ul><li><a href=x>{say(made, 2)}</a></li></ul></nav><div class=ad>{say(made, 9)}</div>"
         labelled.append((f"<body>{around}<article>{''.join(f'<p>{b}</p>' for b in blocks)}</article><footer>{say(made, 5)}</footer>", "\n".join(blocks)))
     model = PageModel(labelled[:40])
-    assert [model.text(page) for page, _ in labelled[40:]] == [text for _, text in labelled[40:]]
+    assert [model.text(page).split("\n\n") for page, _ in labelled[40:]] == [text.split("\n") for _, text in labelled[40:]]
     page = "<nav><a>Home</a></nav><article><h1>A &amp;\n B</h1><script>'</p>'</script><p><b>one<br><p>two <i>th</i>ree</article><footer>(c)"
     pages = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "u", "< <p")], "page_id int, url string, html string")
     found = {r.page_id: r for r in extract_text(pages, spark.createDataFrame(labelled, "html string, text string")).collect()}
-    assert (found[1].text, found[1].n_chars, found[2].text) == ("A & B\none\ntwo three", 19, "")
+    assert (found[1].text, found[1].n_chars, found[2].text) == ("A & B\n\none\n\ntwo three", 21, "")
