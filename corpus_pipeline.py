@@ -6,7 +6,6 @@ Each stage takes (spark, docs, tables_dir) and works on all that the one before
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dailywx.llm import contamination, digest_index, jobs, near_duplicates, packing, quality
 from dailywx.session import checkpoint, fresh_dir
@@ -15,7 +14,7 @@ from dailywx.session import checkpoint, fresh_dir
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that don't read like those labelled as good."""
     good = jobs.table(spark, tables_dir, "labels").where("quality = 1")
-    return quality.judge(docs, good, F.struct(docs["*"])).where("accepted").select("row.*")
+    return docs.join(quality.judge(docs, good).where("NOT accepted").select("row.doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,17 +1,20 @@
-"""Text quality by the perplexity of an n-gram model of trusted text."""
+"""Text quality by the perplexity of a model of trusted text: its words, its pairs of words and how words are spelled."""
 
 from __future__ import annotations
 
+import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dailywx.llm.near_duplicates import WHITE_SPACE
-from dailywx.llm.text import byte_classes, slices, text_bytes, texts_of, word_hashes, word_spans
+from dailywx.llm.text import FACTOR, byte_classes, mixed, slices, text_bytes, texts_of, word_hashes, word_spans
 from dailywx.session import checkpoint
 
 ORDER = 4
@@ -42,6 +45,8 @@ class Grams:
 
     def __init__(self):
         self.symbols, self.classes = _symbol_table(), byte_classes(WHITE_SPACE)
+        self.exact = np.where(self.classes, np.arange(256), 0).astype(np.uint8)  # tells upper from lower case
+        self.exact[0] = self.classes[0]
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = text_bytes(texts)
@@ -56,17 +61,34 @@ class Grams:
         np.add.at(cut, starts[again] + 1, 1)
         np.add.at(cut, np.minimum(stops + 1, np.repeat(bounds[1:], np.diff(own)))[again], -1)
         keep = np.cumsum(cut[:len(data)]) == 0
-        bounds = np.append(0, np.cumsum(keep))[bounds]
+        whole, bounds = bounds, np.append(0, np.cumsum(keep))[bounds]
         symbols = symbols[keep]
         context = symbols[symbols != REPEAT]
         before = np.append(0, np.cumsum(symbols != REPEAT))  # symbols of the context before each place
         first = np.repeat(before[bounds[:-1]], np.diff(bounds))
+        kept = np.append(0, np.cumsum(keep))
+        self.spans = kept[starts[~again]], kept[stops[~again]], np.repeat(np.arange(len(texts)), np.diff(own))[~again]
+        self.words = word_hashes(data, whole, self.exact)[0][~again]
         grams = symbols.copy()
         for back in range(1, ORDER):
             at = before[:-1] - back
             grams += np.where(at >= first, context[np.maximum(at, 0)] if len(context) else START, START) * SYMBOLS**back
         return grams, bounds
 
+    def passages(self, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The words and pairs of words of the texts last seen, without repeats: hash, text, and what its letters cost.
+
+        ``costs`` are sums over the symbols before each place.  The last bit of a hash tells a pair from a word.
+        """
+        starts, stops, own = self.spans
+        spelled, one = costs[stops] - costs[starts], np.uint64(1)
+        beside = np.flatnonzero(own[1:] == own[:-1])
+        pairs = mixed(self.words[beside] * np.uint64(FACTOR) + self.words[beside + 1]) | one
+        return (
+            np.concatenate([self.words & ~one, pairs]), np.concatenate([own, own[beside]]),
+            np.concatenate([spelled, spelled[beside] + spelled[beside + 1]]),
+        )
+
 
 def _interpolated(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
     """Modified Kneser-Ney: discounts for counts of 1, 2 and more; what they free goes to the next lower order."""
@@ -99,18 +121,20 @@ def surprises(counts: np.ndarray) -> np.ndarray:
     return np.negative(p, out=p).ravel().astype(np.float16)
 
 
-def train(texts: DataFrame) -> np.ndarray:
-    """Model the column ``text`` of trusted documents, all of them.
+def train(texts: DataFrame) -> tuple[np.ndarray, int]:
+    """Model the letters in the column ``text`` of trusted documents, all of them, and count the words.
 
-    Tasks count n-grams; the counts are summed in shards by n-gram.  The alphabet is fixed, so the model has
-    SYMBOLS ** ORDER entries (32 MB) however much text there is.
+    This tells how words are spelled that no trusted document has.  Tasks count n-grams; the counts are summed in shards
+    by n-gram.  The alphabet is fixed, so this part of the model has SYMBOLS ** ORDER entries (32 MB).
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, total = Grams(), np.zeros(SYMBOLS**ORDER, np.int32)
+        grams, total, words = Grams(), np.zeros(SYMBOLS**ORDER, np.int32), 0
         for batch in (part for whole in batches for part in slices(whole, 0)):
             found, n = np.unique(grams(batch.column(0))[0], return_counts=True)
             total[found] += n.astype(np.int32)
+            words += len(grams.words)
+        yield pa.RecordBatch.from_arrays([pa.array([-1], pa.int32()), pa.array([words], pa.int64())], ["gram", "n"])
         seen = np.flatnonzero(total)
         for at in range(0, len(seen), 100_000):
             own = seen[at:at + 100_000]
@@ -119,25 +143,146 @@ def train(texts: DataFrame) -> np.ndarray:
     sums = texts.select("text").mapInArrow(count, "gram int, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
     counts = np.zeros(SYMBOLS**ORDER, np.int32)
     found = sums.toArrow()
-    counts[found["gram"].to_numpy()] = np.minimum(found["n"].to_numpy(), 2**31 - 1)
-    return surprises(counts)
+    grams, n = found["gram"].to_numpy(), found["n"].to_numpy()
+    counts[grams[grams >= 0]] = np.minimum(n[grams >= 0], 2**31 - 1)
+    return surprises(counts), int(n[grams < 0].sum())
 
 
-def with_surprise(docs: DataFrame, model, carry: Column, text_col: str = "text") -> DataFrame:
-    """(row, surprise): ``carry`` and the mean -log p of the text's symbols, null if it has none.  exp of it is the perplexity."""
+def passages(texts: DataFrame, model, shards: int) -> DataFrame:
+    """How often trusted texts have each word and each pair of words, by shard, summed over a few texts at a time.
+
+    A row holds the ``keys`` of a shard, their ``counts``, and ``spelled``: the mean surprise of their letters.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams = Grams()
+        for batch in (part for whole in batches for part in slices(whole, 0)):
+            found, bounds = grams(batch.column(0))
+            costs = np.append(0, np.cumsum(model.value[found], dtype=np.float64))
+            seen, _, spelled = grams.passages(costs)
+            keys, at, n = np.unique(seen, return_inverse=True, return_counts=True)
+            means = (np.bincount(at, spelled, len(keys)) / n).astype(np.float16)
+            shard, keys = _shard(keys, shards), keys.astype(np.uint32)
+            order = np.lexsort((keys, shard))
+            cuts = np.searchsorted(shard[order], np.arange(shards + 1))
+            parts = [(i, order[x:y]) for i, (x, y) in enumerate(zip(cuts, cuts[1:])) if y > x]
+            yield pa.RecordBatch.from_arrays([
+                pa.array([i for i, _ in parts], pa.int32()),
+                pa.array([_packed(np.diff(keys[own], prepend=np.uint32(0))) for _, own in parts], pa.binary()),
+                pa.array([_packed(n[own].astype(np.int32)) for _, own in parts], pa.binary()),
+                pa.array([_packed(means[own]) for _, own in parts], pa.binary()),
+            ], ["shard", "keys", "counts", "spelled"])
+
+    return texts.select("text").mapInArrow(count, "shard int, keys binary, counts binary, spelled binary")
+
+
+def _shard(grams: np.ndarray, shards: int) -> np.ndarray:
+    """The upper half of a hash names the shard; the lower half is the key in it."""
+    return ((grams >> np.uint64(32)) % np.uint64(shards)).astype(np.int32)
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on, compressed: most high bytes are alike."""
+    coder = zlib.compressobj(1, strategy=zlib.Z_RLE)
+    return coder.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()) + coder.flush()
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, table = Grams(), model.value
-        for batch in (part for whole in batches for part in slices(whole, 1)):
-            found, bounds = grams(batch.column(1))
-            sums = np.append(0, np.cumsum(table[found], dtype=np.float64))[bounds]
-            n = np.diff(bounds)
-            mean = pa.array(np.diff(sums) / np.maximum(n, 1), mask=n == 0)
-            yield pa.RecordBatch.from_arrays([batch.column(0), mean], ["row", "surprise"])
 
+def _unpacked(column: pa.ChunkedArray, kind) -> list[np.ndarray]:
+    size = np.dtype(kind).itemsize
+    planes = (np.frombuffer(zlib.decompress(x), np.uint8).reshape(size, -1) for x in column.to_pylist())
+    return [np.ascontiguousarray(x.T).view(kind).ravel() for x in planes]
+
+
+def with_surprise(docs: DataFrame, trusted: DataFrame, carry: Column, text_col: str = "text") -> DataFrame:
+    """(row, surprise, held_out): ``carry`` and the mean -log p of the text's symbols, null if it has none.
+
+    ``trusted`` has the texts to learn from.  A text is as likely as its letters, its words and its pairs of words make
+    it: half of the weight is on single words and half on pairs, and either is drawn as often from the trusted texts as
+    spelled letter by letter.  ``held_out`` is the surprise if the text's own words are taken off the counts, for texts
+    that are trusted themselves.
+
+    The counts grow with the trusted texts, so they stay in shards.  Each shard is joined with the distinct words and
+    pairs of the documents, and what it finds is summed by document.
+    """
+    spark = docs.sparkSession
+    table, n_words = train(trusted)
+    model = spark.sparkContext.broadcast(table)
+    # Sums by document come from every shard, so there are fewer shards than partitions in large runs.
+    shards = math.ceil(4 * math.sqrt(int(spark.conf.get("spark.sql.shuffle.partitions"))))
     rows = docs.select(carry.alias("row"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
     row_type = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(score, f"row {row_type}, surprise double")
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams, number = Grams(), TaskContext.get().partitionId() << 32
+        for batch in (part for whole in batches for part in slices(whole, 1)):
+            found, bounds = grams(batch.column(1))
+            costs = np.append(0, np.cumsum(model.value[found], dtype=np.float64))
+            seen, own, _ = grams.passages(costs)
+            size = batch.num_rows
+            words = np.bincount(own[(seen & np.uint64(1)) == 0], minlength=size)
+            # Choosing between the trusted texts and the letters costs log 2 for each word and each two words.
+            base = np.diff(costs[bounds]) + 0.75 * math.log(2) * words
+            shard, seen = _shard(seen, shards), seen.astype(np.uint32)
+            order = np.lexsort((own, seen, shard))
+            shard, seen, own = shard[order], seen[order], own[order].astype(np.int32)
+            other = np.ones(len(seen), bool)
+            other[1:] = (seen[1:] != seen[:-1]) | (shard[1:] != shard[:-1])
+            first = np.flatnonzero(other | (np.diff(own, prepend=-1) != 0))  # of a key in a document
+            n = np.diff(np.append(first, len(seen))).astype(np.int32)
+            shard, seen, own, other = shard[first], seen[first], own[first], other[first]
+            cuts = np.searchsorted(shard, np.arange(shards + 1))
+            home = number % shards  # the shard that also passes the rows on
+            parts = [(i, x, y) for i, (x, y) in enumerate(zip(cuts, cuts[1:])) if y > x or i == home]
+            heads = np.cumsum([0] + [size * (i == home) for i, _, _ in parts]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([
+                pa.array([i for i, _, _ in parts], pa.int32()), pa.array([number] * len(parts), pa.int64()),
+                pa.array([_packed(np.diff(seen[x:y][other[x:y]], prepend=np.uint32(0))) for _, x, y in parts], pa.binary()),
+                pa.array([_packed(n[x:y]) for _, x, y in parts], pa.binary()),
+                pa.array([_packed(own[x:y]) for _, x, y in parts], pa.binary()),
+                pa.array([_packed(other[x:y]) for _, x, y in parts], pa.binary()), pa.array([size] * len(parts), pa.int32()),
+                pa.ListArray.from_arrays(pa.array(heads), batch.column(0)),
+                pa.array([np.stack([base, np.diff(bounds)]).tobytes() if i == home else b"" for i, _, _ in parts], pa.binary()),
+            ], ["shard", "batch", "keys", "counts", "texts", "starts", "size", "rows", "base"])
+            number += 1
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        n_seen = np.concatenate([np.zeros(0, np.int32), *_unpacked(known["counts"], np.int32)])
+        means = np.concatenate([np.zeros(0), *_unpacked(known["spelled"], np.float16)])
+        keys = [np.cumsum(x, dtype=np.uint32) for x in _unpacked(known["keys"], np.uint32)]
+        keys, at = np.unique(np.concatenate([np.zeros(0, np.uint32), *keys]), return_inverse=True)
+        counts = np.bincount(at, n_seen, len(keys))
+        spelled = np.bincount(at, n_seen * means, len(keys)) / np.maximum(counts, 1)
+        each = np.exp(np.minimum(spelled, 600)) / max(n_words, 1)
+        sums = []
+        columns = (("keys", np.uint32), ("counts", np.int32), ("texts", np.int32), ("starts", bool))
+        for own, n, text, starts, size in zip(*(_unpacked(asked[c], kind) for c, kind in columns), asked["size"].to_pylist()):
+            own = np.cumsum(own, dtype=np.uint32)
+            out = np.zeros((2, size), np.float32)
+            if len(keys) and len(own):
+                place = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
+                which = np.cumsum(starts) - 1
+                hit = np.flatnonzero((keys[place] == own)[which])
+                own, place, n, text = own[which[hit]], place[which[hit]], n[hit], text[hit]
+                weight = n * np.where(own & 1, 0.25, 0.5)  # a word is in two pairs
+                for i, left in enumerate((counts[place], np.maximum(counts[place] - n, 0))):
+                    out[i] = np.bincount(text, weight * np.log1p(left * each[place]), size)
+            sums.append(out.tobytes())
+        return pa.table([asked["batch"], asked["rows"], asked["base"], pa.array(sums, pa.binary())], ["batch", "rows", "base", "sums"])
+
+    def total(parts: pa.Table) -> pa.Table:
+        sums = sum(np.frombuffer(x, np.float32).astype(np.float64) for x in parts["sums"].to_pylist()).reshape(2, -1)
+        base, n = np.frombuffer(b"".join(parts["base"].to_pylist())).reshape(2, -1)
+        means = [pa.array((base - own) / np.maximum(n, 1), mask=n == 0) for own in sums]
+        return pa.table([parts["rows"].combine_chunks().flatten(), *means], ["row", "surprise", "held_out"])
+
+    asked = rows.mapInArrow(
+        ask, f"shard int, batch bigint, keys binary, counts binary, texts binary, starts binary, size int, "
+        f"rows array<{row_type}>, base binary",
+    )
+    answered = asked.groupBy("shard").cogroup(passages(trusted, model, shards).groupBy("shard")).applyInArrow(
+        answer, f"batch bigint, rows array<{row_type}>, base binary, sums binary"
+    )
+    return answered.groupBy("batch").applyInArrow(total, f"row {row_type}, surprise double, held_out double")
 
 
 def _members(rows: DataFrame, ids: DataFrame) -> DataFrame:
@@ -161,32 +306,31 @@ def _members(rows: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def judge(
-    docs: DataFrame, trusted: DataFrame, carry: Column | None = None, quantile: float = 0.99, slack: float = 0.25,
+    docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, slack: float = 0.25,
     id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
 ) -> DataFrame:
     """Accept the documents that read like trusted ones; ``trusted`` lists the ids of those in a column ``doc_id``.
 
-    Returns (row, surprise, most, accepted), ``row`` being ``carry`` (by default id and language).  ``most`` is the
-    surprise that the given quantile of the language's trusted documents stays within, plus ``slack`` of it.  A language
-    without trusted documents, or null, takes the value for all languages.  Texts without any character are accepted,
-    and so is everything if nothing is trusted.
+    Returns (row, surprise, most, accepted), ``row`` being id and language.  ``most`` is the surprise that the given
+    quantile of the language's trusted documents stays within, plus ``slack`` of it.  A trusted document is judged by what
+    the others have.  A language without trusted documents, or null, takes the value for all languages.  Texts without
+    any character are accepted, and so is everything if nothing is trusted.
     """
-    spark = docs.sparkSession
     good = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct()
-    model = spark.sparkContext.broadcast(train(_members(texts_of(docs, id_col, text_col), good)))
+    texts = checkpoint(_members(texts_of(docs, id_col, text_col), good).select("text"), "trusted")
     key = F.struct(docs[id_col].alias("doc_id"), docs[lang_col].alias("lang"))
-    scored = checkpoint(with_surprise(docs, model, key, text_col).select("row.*", "surprise"), "surprises")
-    known = scored.join(good, "doc_id", "left_semi")
+    found = with_surprise(docs, texts, key, text_col).select("row.*", "surprise", "held_out")
+    found = found.join(good.withColumn("known", F.lit(True)), "doc_id", "left")
+    scored = checkpoint(
+        found.select("doc_id", "lang", F.when(F.col("known"), F.col("held_out")).otherwise(F.col("surprise")).alias("surprise"), "known"),
+        "surprises",
+    )
+    known = scored.where("known")
     limit = (F.percentile_approx("surprise", quantile, 10_000) * (1 + slack)).alias("most")
     limits = checkpoint(known.where("lang IS NOT NULL").groupBy("lang").agg(limit), "limits")
     overall = known.agg(limit).first()[0]
-    if carry is None:
-        rows = scored.select(F.struct("doc_id", "lang").alias("row"), "surprise", F.col("lang").alias("key"))
-    else:
-        rows = with_surprise(docs, model, F.struct(carry.alias("row"), docs[lang_col].alias("key")), text_col)
-        rows = rows.select("row.row", "surprise", "row.key")
     most = F.coalesce("most", F.lit(overall).cast("double"))
     accepted = F.coalesce(F.col("surprise") <= most, F.lit(True))
-    return rows.join(limits.withColumnRenamed("lang", "key"), "key", "left").select(
-        "row", "surprise", most.alias("most"), accepted.alias("accepted")
+    return scored.join(limits, "lang", "left").select(
+        F.struct("doc_id", "lang").alias("row"), "surprise", most.alias("most"), accepted.alias("accepted")
     )

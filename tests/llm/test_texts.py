@@ -49,6 +49,17 @@ def test_quality_on_held_out_text(spark):
     assert not [i for i in accepted if 1000 <= i < 2000] and {2000, 2001} <= accepted
 
 
+def test_quality_knows_words_and_their_order(spark):
+    made = random.Random(6)
+    words = "morning evening walking singing building painting reading cooking fishing planting 1984ing сидing".split()
+    good = [(i, " ".join(words * 5), "en", "x") for i in range(60)]
+    mixed = made.sample(words, len(words)) * 5  # the letters before each word's first are as before
+    other = " ".join(words * 5).replace("1984", "2075").replace("сид", "СИД")
+    docs = spark.createDataFrame(good + [(100, good[0][1], "en", "x"), (101, " ".join(mixed), "en", "x"), (102, other, "en", "x")], SCHEMA)
+    found = {r.row.doc_id: r.surprise for r in judge(docs, spark.range(60).withColumnRenamed("id", "doc_id")).collect()}
+    assert len(found) == 63 and 1.1 * found[100] < min(found[101], found[102]), found
+
+
 def test_licence_phrases_and_notices(spark):
     rows = [
         (1, "Code. Released under the MIT\nLicense, and the mit license.", "en", "x"), (2, "Licensed under CC BY-NC 4.0.", "en", "x"),
