@@ -136,8 +136,9 @@ def linked_documents(
 ) -> DataFrame:
     """Group documents whose sets of ``shingle``-word shingles have a Jaccard similarity of ``percent`` or more.
 
-    Returns for every row (doc_id, n_shingles, component_id), the component's name being its least id.  Links are exact:
-    none is lost, whatever the texts share.  Null, empty and blank texts have no shingles and no links.  Ids should be
+    Returns for every row (doc_id, n_shingles, component_id), the component's name being its least id.  Components
+    are exact, whatever the texts share; the links themselves are not returned, and those inside a component that is
+    already connected are not looked for.  Null, empty and blank texts have no shingles and no links.  Ids should be
     unique; rows without an id are linked with nothing.
 
     * Documents with the same set are one from here on, by a digest of the set.
