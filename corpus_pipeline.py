@@ -37,8 +37,8 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place the documents' tokens in sequences of 2048."""
-    return packing.pack(packing.token_pieces(docs, jobs.tokenizer_file("byte_bpe_50k.json")))
+    """Place the documents' tokens in sequences of 2048; each piece carries its ids."""
+    return packing.pack(packing.token_pieces(docs, jobs.tokenizer_file("byte_bpe_50k.json"), with_ids=True))
 
 
 STAGES = [

@@ -4,6 +4,7 @@ import os
 import numpy as np
 import pytest
 from corpus import SCHEMA, documents
+from corpus_pipeline import pack_sequences
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -41,6 +42,13 @@ def test_runs_pack_like_piece_by_piece():
         assert len(used) == -(-(sum(lengths) + sum(gaps)) // capacity)
 
 
+@needs_tokenizers
+def test_pipeline_ends_with_token_ids(spark):
+    rows = documents()[:20]
+    placed = pack_sequences(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in placed} == _ids("byte_bpe_50k.json", rows, 0)
+
+
 @needs_tokenizers
 def test_packed_sequences_hold_every_id_once(spark):
     rows = documents() + ODD
