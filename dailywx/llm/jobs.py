@@ -5,13 +5,15 @@ Tokenizer files are looked for in the folder that the environment variable TOKEN
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailywx.llm import contamination, digest_index, licenses, near_duplicates, packing, quality, shard_table, token_files
-from dailywx.session import fresh_dir
+from dailywx.llm import vector_codes, vectors, whitening
+from dailywx.session import checkpoint, fresh_dir
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -80,3 +82,58 @@ def tokens_in_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = fresh_dir(spark, "token-files")
     token_files.write_token_files(table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), folder)
     return token_files.read_token_files(spark, folder, with_ids=False)
+
+
+def in_steps(vector: Column, steps: int) -> Column:
+    """The entries as whole numbers of ``steps`` to 1, rounded down; those beyond 2^30 count as 2^30."""
+    most = float(1 << 30)
+    return F.transform(vector, lambda c: F.floor(F.least(F.greatest(c.cast("double"), F.lit(-most)), F.lit(most)) * steps))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str, components: int = 32) -> DataFrame:
+    """Every embedding along the directions in which all of them vary most, uncorrelated and of variance 1.
+
+    Entries count in steps of 1/64 from -1,000,000.  One row for each vector and direction; vectors that are null or
+    hold anything but finite numbers are left out.  ``deviation`` is n^2 times the vector's squared distance from the
+    mean (null if it doesn't fit in 64 bits); ``identity_error`` tells how exact the whitening is over all rows.
+    """
+    rows = table(spark, tables_dir, "embeddings").where(vectors.is_finite(F.col("embedding"))).select(
+        "vec_id", F.transform(in_steps(F.col("embedding"), 64), lambda x: x + 1_000_000).alias("x")
+    )
+    schema = ("vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double")
+    found = whitening.fit(rows, "x", components)
+    if found is None:
+        return spark.createDataFrame([], schema)
+    whitened = rows.select("vec_id", "x", found.whiten(F.col("x")).alias("whitened"))
+    error = whitening.identity_error(whitened, "whitened", len(found.variances))
+    sums = F.array(*[F.lit(s).cast("bigint") for s in found.sums])
+    apart = F.zip_with("x", sums, lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(found.n).cast("bigint")), s))
+    deviation = F.aggregate(apart, F.lit(0).cast("bigint"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    explained = F.array(*[F.lit(float(v / found.total_variance)) for v in found.variances])
+    return whitened.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(found.n).cast("bigint").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"),
+    )
+
+
+def coded_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as a code of four bytes, and what is lost by it.
+
+    Entries count in steps of 1/1024.  Vectors that are null or hold anything but finite numbers are left out.
+    ``error`` is the squared distance, in steps, from what the code stands for; ``label_error`` adds it up over the
+    vectors of the same label (null for sums over 64 bits).
+    """
+    rows = table(spark, tables_dir, "embeddings").where(vectors.is_finite(F.col("embedding"))).select(
+        "vec_id", "label", in_steps(F.col("embedding"), 1024).alias("x")
+    )
+    schema = "vec_id bigint, code string, error bigint, label_error bigint, codebooks_sha256 string"
+    codebooks = vector_codes.learn_codebooks(rows, "x", "vec_id")
+    if codebooks is None:
+        return spark.createDataFrame([], schema)
+    coded = rows.select("vec_id", "label", vector_codes.encode(F.col("x"), codebooks).alias("x")).where("x IS NOT NULL")
+    coded = checkpoint(coded.select("vec_id", "label", "x.*"), "codes")
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.try_sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
