@@ -110,9 +110,12 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str, components: int =
     apart = F.zip_with("x", sums, lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(found.n).cast("bigint")), s))
     deviation = F.aggregate(apart, F.lit(0).cast("bigint"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
     explained = F.array(*[F.lit(float(v / found.total_variance)) for v in found.variances])
-    return whitened.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened")).select(
-        "vec_id", (F.col("place") + 1).alias("component"), F.lit(found.n).cast("bigint").alias("n"), "deviation", "whitened",
-        F.get(explained, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"),
+    # Both in one array, so that the deviation is computed once a vector and not for every component.
+    both = F.arrays_zip("whitened", F.array_repeat(deviation, len(found.variances)).alias("deviation"))
+    by_place = whitened.where(F.size("x") == len(found.sums)).select("vec_id", F.posexplode_outer(both).alias("place", "on"))
+    return by_place.where("on IS NOT NULL").select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(found.n).cast("bigint").alias("n"), "on.deviation",
+        "on.whitened", F.get(explained, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"),
     )
 
 
