@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailywx.llm import contamination, digest_index, licenses, near_duplicates, packing, quality, shard_table, token_files
-from dailywx.llm import vector_codes, vectors, whitening
+from dailywx.llm import repeated_lines, vector_codes, vectors, whitening
 from dailywx.session import checkpoint, fresh_dir
 
 
@@ -140,3 +140,9 @@ def coded_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
         "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
     )
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, how many of its lines stand in ten or more documents, and the digest of all others."""
+    rest = repeated_lines.drop_repeated_lines(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return rest.select("row.doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
