@@ -149,7 +149,9 @@ def drop_repeated_lines(
     lines = lines.where(suspected(F.xxhash64("key"))).select("id", F.unhex(F.sha2(F.col("key").cast("binary"), 256)).alias("digest"))
     lines = checkpoint(lines, "suspected-lines")
     counts = lines.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first"))
-    repeated = lines.join(counts.where(F.col("n") >= min_docs).select("digest", "first"), "digest")
+    # Written first, so that Spark can split a line that very many documents have when it joins the two tables.
+    counts = checkpoint(counts.where(F.col("n") >= min_docs).select("digest", "first"), "repeated-lines")
+    repeated = lines.join(counts, "digest")
     if keep_first:
         repeated = repeated.where(~F.col("id").eqNullSafe(F.col("first")))
     dropped = repeated.groupBy("id").agg(F.collect_set("digest").alias("dropped"))
