@@ -14,16 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import CapturedException
 
-from dailywx.operators import admission, lines, lookups, quality, requests, rollups
+from dailywx.operators import admission, climate, lines, lookups, quality, requests, rollups, screening
 from dailywx.operators.quality import batch_order
+from dailywx.plans import corrections
 from dailywx.plans import ingest as ingest_plan
 from dailywx.plans import refresh as refresh_plan
-from dailywx.plans.store import RecordsTable, StatisticsTable
-from dailywx.schemas import DUPLICATE_KEY, FILE_KEY, PARSE_ERROR, RECORD_KEY, STATISTICS_KEY
+from dailywx.plans.screening import screen
+from dailywx.plans.store import CorrectedRecordsTable, HistoryTable, RecordsTable, StatisticsTable
+from dailywx.schemas import DUPLICATE_KEY, FILE_KEY, MEASURES, PARSE_ERROR, RECORD_KEY, STATISTICS_KEY
 from dailywx.session import fresh_dir
 from dailywx.sources import exchange
 from dailywx.sources.tables import Landing, read_table, records_table, statistics_table
 from dailywx.streaming.ingest import StreamIngest, listing_stream
+from dailywx.streaming.traffic import TrafficMonitor
 
 
 def _landing(spark, tables_dir) -> Landing:
@@ -245,6 +248,50 @@ def stream_ingest_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.outcomes()
 
 
+def merge_corrected_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily records after re-delivered files have corrected and completed them, with the batch that last wrote each."""
+    seed = records_table(spark, tables_dir)
+    table = CorrectedRecordsTable(spark, f"{fresh_dir(spark, 'corrected')}/records", seed=seed)
+    corrections.merge_corrected_files(_landing(spark, tables_dir), table)
+    return table.current().drop("source_opened_at")
+
+
+def record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value that a station-day ever had, and the deliveries between which it held."""
+    table = HistoryTable(spark, f"{fresh_dir(spark, 'history')}/records", seed=records_table(spark, tables_dir))
+    corrections.extend_history(_landing(spark, tables_dir), table)
+    return table.current().select(*RECORD_KEY, "version", *MEASURES, "from_batch_id", "to_batch_id")
+
+
+# ---------------------------------------------------------------- quality and climate
+
+
+def station_day_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outages: runs of days without a record, per station."""
+    return climate.station_day_gaps(records_table(spark, tables_dir))
+
+
+def spike_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values that jump implausibly from both neighbouring days."""
+    return screening.spike_days(records_table(spark, tables_dir))
+
+
+def screen_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored records without implausible values, which go to a quarantine table."""
+    cleaned, _ = screen(records_table(spark, tables_dir), fresh_dir(spark, "screened"))
+    return cleaned
+
+
+def monthly_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly mean temperatures per station against its normal for that calendar month."""
+    return climate.monthly_anomalies(records_table(spark, tables_dir))
+
+
+def temperature_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How fast each station warms, in degrees Celsius per decade."""
+    return climate.temperature_trends(monthly_anomalies(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- statistics
 
 
@@ -399,6 +446,14 @@ def render_request_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def stream_request_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per day, endpoint and response status, counted by a stream over the request log."""
+    log = read_table(spark, tables_dir, "api_requests")
+    monitor = TrafficMonitor(spark, fresh_dir(spark, "traffic"))
+    monitor.start(spark.readStream.schema(log.schema).parquet(f"{tables_dir}/api_requests.parque[t]")).awaitTermination()
+    return monitor.traffic()
+
+
 # ---------------------------------------------------------------- exchange
 
 

@@ -367,6 +367,111 @@ STORED_STATISTICS_SQL = (
     "SELECT station_id, year, avg_max_temp, avg_min_temp, total_precipitation FROM stored_statistics"
 )
 
+STATION_DAY_GAPS_SQL = """
+WITH days AS (
+  SELECT station_id, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS day
+  FROM stored_records GROUP BY station_id
+), missing AS (
+  SELECT d.station_id, d.day,
+         d.day - CAST(row_number() OVER (PARTITION BY d.station_id ORDER BY d.day) AS INTEGER) AS run
+  FROM days d ANTI JOIN stored_records r ON r.station_id = d.station_id AND r.date = d.day
+)
+SELECT station_id, min(day) AS gap_start, max(day) AS gap_end, count(*) AS n_days FROM missing GROUP BY station_id, run
+"""
+
+# Present values, one row per measure, with those of the calendar days around.
+_NEIGHBOURS_CTE = """
+WITH vals AS (
+  SELECT station_id, date, 'max_temp' AS measure, NULLIF(max_temp, -9999)::BIGINT AS value FROM stored_records
+  UNION ALL SELECT station_id, date, 'min_temp', NULLIF(min_temp, -9999) FROM stored_records
+  UNION ALL SELECT station_id, date, 'precipitation', NULLIF(precipitation, -9999) FROM stored_records
+), spikes AS (
+  SELECT v.station_id, v.date, v.measure, v.value, p.value AS previous_value, n.value AS next_value
+  FROM vals v
+  JOIN vals p ON p.station_id = v.station_id AND p.measure = v.measure AND p.date = v.date - 1
+  JOIN vals n ON n.station_id = v.station_id AND n.measure = v.measure AND n.date = v.date + 1
+  WHERE least(abs(v.value - p.value), abs(v.value - n.value)) >= CASE v.measure WHEN 'precipitation' THEN 1000 ELSE 250 END
+    AND sign(v.value - p.value) = sign(v.value - n.value)
+)
+"""
+
+SPIKE_DAYS_SQL = _NEIGHBOURS_CTE + "SELECT * FROM spikes"
+
+SCREENED_RECORDS_SQL = _NEIGHBOURS_CTE + """
+, inverted AS (
+  SELECT station_id, date FROM stored_records WHERE max_temp <> -9999 AND min_temp <> -9999 AND min_temp > max_temp
+), judged AS (
+  SELECT v.*, v.value IS NOT NULL AND (
+      EXISTS (SELECT 1 FROM spikes s WHERE s.station_id = v.station_id AND s.date = v.date AND s.measure = v.measure)
+      OR (measure = 'precipitation' AND value < 0)
+      OR (measure <> 'precipitation' AND (value < -900 OR value > 600))
+      OR (measure <> 'precipitation' AND (station_id, date) IN (SELECT (station_id, date) FROM inverted))
+    ) AS bad
+  FROM vals v
+)
+SELECT station_id, date,
+  max(value) FILTER (WHERE measure = 'max_temp' AND NOT bad) AS max_temp,
+  max(value) FILTER (WHERE measure = 'min_temp' AND NOT bad) AS min_temp,
+  max(value) FILTER (WHERE measure = 'precipitation' AND NOT bad) AS precipitation,
+  count(*) FILTER (WHERE bad) AS n_withdrawn
+FROM judged GROUP BY station_id, date
+"""
+
+_ANOMALIES_CTE = """
+WITH days AS (
+  SELECT station_id, year(date) AS year, month(date) AS month, max_temp, min_temp
+  FROM stored_records WHERE max_temp <> -9999 AND min_temp <> -9999 AND precipitation <> -9999
+), normals AS (
+  SELECT station_id, month, avg(max_temp) / 10 AS max_normal, avg(min_temp) / 10 AS min_normal FROM days GROUP BY ALL
+), months AS (
+  SELECT station_id, year, month, count(*) AS n_days, avg(max_temp) / 10 AS avg_max_temp, avg(min_temp) / 10 AS avg_min_temp
+  FROM days GROUP BY ALL
+), anomalies AS (
+  SELECT m.*, avg_max_temp - max_normal AS max_temp_anomaly, avg_min_temp - min_normal AS min_temp_anomaly
+  FROM months m JOIN normals USING (station_id, month)
+)
+"""
+
+MONTHLY_ANOMALIES_SQL = _ANOMALIES_CTE + "SELECT * FROM anomalies"
+
+TEMPERATURE_TRENDS_SQL = _ANOMALIES_CTE + """
+SELECT station_id, min(year) AS first_year, max(year) AS last_year, count(*) AS n_months,
+  10 * regr_slope(max_temp_anomaly, year + (month - 1) / 12) AS trend_max_temp,
+  10 * regr_slope(min_temp_anomaly, year + (month - 1) / 12) AS trend_min_temp
+FROM anomalies GROUP BY station_id HAVING min(year) < max(year)
+"""
+
+_DELIVERED_CTE = PARSED_LINES_CTE + """
+, delivered AS (
+  SELECT r.station_id, r.date, r.max_temp, r.min_temp, r.precipitation, r.batch_id, b.opened_at
+  FROM recs r JOIN landing_batches b USING (batch_id)
+  WHERE NOT EXISTS (SELECT 1 FROM file_dates x WHERE x.batch_id = r.batch_id AND x.path = r.path AND x.n > 1)
+  UNION ALL SELECT station_id, date, max_temp, min_temp, precipitation, NULL, NULL FROM stored_records
+)
+"""
+
+MERGE_CORRECTED_FILES_SQL = _DELIVERED_CTE + """
+SELECT station_id, date, max_temp, min_temp, precipitation, batch_id AS source_batch_id FROM delivered
+QUALIFY row_number() OVER (PARTITION BY station_id, date ORDER BY opened_at DESC NULLS LAST, batch_id DESC NULLS LAST) = 1
+"""
+
+RECORD_HISTORY_SQL = _DELIVERED_CTE + """
+, changes AS (
+  SELECT *, row_number() OVER w = 1 OR max_temp IS DISTINCT FROM lag(max_temp) OVER w
+      OR min_temp IS DISTINCT FROM lag(min_temp) OVER w OR precipitation IS DISTINCT FROM lag(precipitation) OVER w AS opens
+  FROM delivered WINDOW w AS (PARTITION BY station_id, date ORDER BY opened_at NULLS FIRST, batch_id NULLS FIRST)
+)
+SELECT station_id, date, row_number() OVER w AS version, max_temp, min_temp, precipitation,
+       batch_id AS from_batch_id, lead(batch_id) OVER w AS to_batch_id
+FROM changes WHERE opens WINDOW w AS (PARTITION BY station_id, date ORDER BY opened_at NULLS FIRST, batch_id NULLS FIRST)
+"""
+
+REQUEST_TRAFFIC_SQL = f"""
+SELECT CAST(r.requested_at AS DATE) AS day, r.endpoint, v.status, count(*) AS n_requests
+FROM (SELECT DISTINCT ON (request_id) * FROM api_requests) r JOIN ({VALIDATE_API_REQUESTS_SQL}) v USING (request_id)
+GROUP BY ALL
+"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "discovered_files": DISCOVERED_FILES_SQL,
@@ -396,6 +501,14 @@ BY_QUERY = {
     "statistics_reconciliation": STATISTICS_RECONCILIATION_SQL,
     "refresh_statistics": REFRESH_STATISTICS_SQL,
     "refresh_resume_after_stop": REFRESH_STATISTICS_SQL,
+    "station_day_gaps": STATION_DAY_GAPS_SQL,
+    "spike_days": SPIKE_DAYS_SQL,
+    "screen_records": SCREENED_RECORDS_SQL,
+    "monthly_anomalies": MONTHLY_ANOMALIES_SQL,
+    "temperature_trends": TEMPERATURE_TRENDS_SQL,
+    "merge_corrected_files": MERGE_CORRECTED_FILES_SQL,
+    "record_history": RECORD_HISTORY_SQL,
+    "stream_request_traffic": REQUEST_TRAFFIC_SQL,
     "validate_api_requests": VALIDATE_API_REQUESTS_SQL,
     "answer_record_requests": ANSWER_RECORD_REQUESTS_SQL,
     "answer_statistics_requests": ANSWER_STATISTICS_REQUESTS_SQL,

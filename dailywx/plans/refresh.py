@@ -1,10 +1,9 @@
 """The statistics refresh: recompute yearly statistics and upsert them.
 
 Fresh rows replace stored rows with the same (station_id, year) and every
-other stored row is kept, so nothing is ever deleted.  The upserted table is
-published as a new version of the statistics table (staged write, then
-replace).  The refresh reports how many station-years it wrote, unchanged
-ones included.
+other stored row is kept, so nothing is ever deleted.  Only the years that have
+fresh rows are written again (staged write, then replace).  The refresh
+reports how many station-years it wrote, unchanged ones included.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ def refresh(records: DataFrame, table: StatisticsTable, abort_when=None) -> int:
     table.ensure()
     fresh = checkpoint(yearly_statistics(records))
     n = fresh.count()
-    table.publish(upsert_statistics(table.current(), fresh), abort_when=abort_when)
+    table.update(fresh, upsert_statistics, abort_when=abort_when)
     log.info("statistics refresh: %s station-years written", n)
     return n
 
@@ -50,6 +49,6 @@ def refresh_touched(records: DataFrame, touched: DataFrame, table: StatisticsTab
     ).drop("_year")
     fresh = checkpoint(yearly_statistics(scoped))
     n = fresh.count()
-    table.publish(upsert_statistics(table.current(), fresh))
+    table.update(fresh, upsert_statistics)
     log.info("incremental statistics refresh: %s station-years written", n)
     return n

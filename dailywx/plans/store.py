@@ -9,24 +9,27 @@ next to its data and readers only see data the log names:
   partition that no reader sees, and the batches it covered stay pending.
   Records that existed before the first load (an earlier system's table) are
   read in place as the seed; they are never copied.
-* ``StatisticsTable`` is replaced as a whole.  A refresh writes a complete new
-  version into its own folder (the staged write) and then appends one log
-  row naming it (the replace).  Until then readers keep the previous version,
-  and a stopped refresh can simply run again.
-
-Logs are tiny: one row per batch or per version.
+* ``YearlyTable`` holds rows that change: statistics, corrected records and
+  their history.  A change writes the years it touches into a folder of its
+  own (the staged write) and then appends a log row for each, naming that
+  folder (the replace).  Until then readers keep the previous years, and a
+  stopped change can simply run again.  Years without a log row are read from
+  the seed.
+
+Logs are small: one row per batch, or per year and change.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dailywx.schemas import RECORD_COLUMNS, RECORDS_SCHEMA, STATISTICS_COLUMNS, STATISTICS_SCHEMA
+from dailywx.schemas import RECORD_COLUMNS, RECORD_KEY, RECORDS_SCHEMA, STATISTICS_KEY, STATISTICS_SCHEMA
 
 _LOAD_LOG_SCHEMA = T.StructType(
     [
@@ -38,14 +41,30 @@ _LOAD_LOG_SCHEMA = T.StructType(
     ]
 )
 
-_VERSION_LOG_SCHEMA = T.StructType(
+_YEAR_LOG_SCHEMA = T.StructType(
     [
+        T.StructField("year", T.IntegerType()),
         T.StructField("version", T.StringType()),
-        T.StructField("n_rows", T.LongType()),
         T.StructField("committed_at", T.TimestampType()),
     ]
 )
 
+# The delivery that a row is from; null for rows from before all deliveries.
+SOURCE_FIELDS = [
+    T.StructField("source_batch_id", T.LongType()),
+    T.StructField("source_opened_at", T.TimestampNTZType()),
+]
+
+HISTORY_SCHEMA = T.StructType(
+    [
+        *RECORDS_SCHEMA.fields,
+        T.StructField("version", T.IntegerType()),
+        T.StructField("from_batch_id", T.LongType()),
+        T.StructField("from_opened_at", T.TimestampNTZType()),
+        T.StructField("to_batch_id", T.LongType()),
+    ]
+)
+
 # Commit tag of loads made by batch runs.
 BATCH_UNIT = "batch"
 
@@ -149,63 +168,94 @@ class RecordsTable:
         return load_id
 
 
-class StatisticsTable:
-    """Yearly statistics, replaced whole by publishing a new version."""
+class YearlyTable:
+    """A table kept by calendar year: a change rewrites the years that it touches and no others."""
 
-    def __init__(self, spark: SparkSession, root: str, seed: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: list[str], year: Column,
+                 seed: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schema = schema
+        self.key = key
+        self.year = year
         self.seed = seed
         self.versions_path = f"{self.root}/versions"
         self.log_path = f"{self.root}/_commits"
 
-    def ensure(self) -> "StatisticsTable":
-        """Create the table if absent (an empty version log)."""
-        self.spark.createDataFrame([], _VERSION_LOG_SCHEMA).write.mode("ignore").parquet(self.log_path)
+    def ensure(self) -> "YearlyTable":
+        """Create the table if absent (an empty log)."""
+        self.spark.createDataFrame([], _YEAR_LOG_SCHEMA).write.mode("ignore").parquet(self.log_path)
         return self
 
-    def current_version(self) -> str | None:
-        """The newest committed version, read from the one-row-per-version log."""
-        last = (
-            self.spark.read.schema(_VERSION_LOG_SCHEMA)
-            .parquet(self.log_path)
-            .orderBy(F.col("committed_at").desc(), F.col("version").desc())
-            .select("version")
-            .limit(1)
-            .collect()
-        )
-        return last[0]["version"] if last else None
-
-    def current(self) -> DataFrame:
-        """The table as of the last committed version (the seed before any)."""
-        version = self.current_version()
-        if version is None:
-            if self.seed is not None:
-                return self.seed.select(*STATISTICS_COLUMNS)
-            return self.spark.createDataFrame([], STATISTICS_SCHEMA)
-        return self.spark.read.schema(STATISTICS_SCHEMA).parquet(f"{self.versions_path}/{version}")
-
-    def publish(self, table: DataFrame, abort_when=None) -> str:
-        """Write ``table`` as a new version, then make it current.
-
-        The previous version stays untouched; a failure before the log row is
-        written leaves readers on the previous version.
+    def live_versions(self) -> dict[int, str]:
+        """The newest committed version of each year that was ever rewritten."""
+        log = self.spark.read.schema(_YEAR_LOG_SCHEMA).parquet(self.log_path)
+        newest = log.groupBy("year").agg(F.max_by("version", F.struct("committed_at", "version")).alias("version"))
+        return {row["year"]: row["version"] for row in newest.collect()}
+
+    def current(self, years: list[int] | None = None) -> DataFrame:
+        """The table as of the last commit, or only its rows of some years."""
+        live = self.live_versions()
+        wanted = sorted(live if years is None else live.keys() & set(years))
+        rows = self.spark.createDataFrame([], self.schema)
+        if wanted:
+            paths = [f"{self.versions_path}/version={live[y]}/of_year={y}" for y in wanted]
+            rows = self.spark.read.schema(self.schema).parquet(*paths)
+        if self.seed is not None:
+            seed = self.seed.where(~self.year.isin(*live)) if live else self.seed
+            seed = seed if years is None else seed.where(self.year.isin(*years))
+            rows = seed.select(*self.schema.names).unionByName(rows)
+        return rows
+
+    def update(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], abort_when=None) -> None:
+        """Replace every year that ``changes`` has rows of by ``merge(its stored rows, changes)``.
+
+        The new years are written first, then one log row for each; until then readers see the old ones, and a stopped
+        change can simply run again.  ``changes`` is read twice.  ``abort_when`` (a row predicate) makes the write fail
+        when a row matches, which recovery drills use.
         """
-        version = new_id()
-        data = table.select(*STATISTICS_COLUMNS)
+        years = [row["year"] for row in changes.select(self.year.cast("int").alias("year")).distinct().collect()]
+        if not years:
+            return
+        rows = merge(self.current(years), changes).select(*self.schema.names)
         if abort_when is not None:
-            data = data.withColumn(
-                "station_id", F.when(abort_when, F.raise_error(F.lit("refresh stopped"))).otherwise(F.col("station_id"))
-            )
-        target = f"{self.versions_path}/{version}"
+            first = self.key[0]
+            stop = F.raise_error(F.lit("update stopped"))
+            rows = rows.withColumn(first, F.when(abort_when, stop).otherwise(F.col(first)))
+        version = new_id()
         (
-            data.repartitionByRange("station_id", "year")
-            .sortWithinPartitions("station_id", "year")
+            rows.withColumn("of_year", self.year)
+            .repartitionByRange("of_year", *self.key)
+            .sortWithinPartitions("of_year", *self.key)
             .write.mode("errorifexists")
-            .parquet(target)
+            .partitionBy("of_year")
+            .parquet(f"{self.versions_path}/version={version}")
         )
-        n_rows = self.spark.read.parquet(target).count()
-        self.spark.createDataFrame([(version, n_rows, _now())], _VERSION_LOG_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).parquet(self.log_path)
-        return version
+        log = self.spark.createDataFrame([(year, version, _now()) for year in years], _YEAR_LOG_SCHEMA)
+        log.coalesce(1).write.mode("append").parquet(self.log_path)
+
+
+class StatisticsTable(YearlyTable):
+    """Yearly statistics, one row per station and year."""
+
+    def __init__(self, spark: SparkSession, root: str, seed: DataFrame | None = None):
+        super().__init__(spark, root, STATISTICS_SCHEMA, STATISTICS_KEY, F.col("year"), seed)
+
+
+class CorrectedRecordsTable(YearlyTable):
+    """Daily records of which later deliveries replace earlier ones, with the batch that last wrote each."""
+
+    def __init__(self, spark: SparkSession, root: str, seed: DataFrame | None = None):
+        if seed is not None:
+            seed = seed.select(*RECORD_COLUMNS, *[F.lit(None).cast(f.dataType).alias(f.name) for f in SOURCE_FIELDS])
+        super().__init__(spark, root, T.StructType([*RECORDS_SCHEMA.fields, *SOURCE_FIELDS]), RECORD_KEY, F.year("date"), seed)
+
+
+class HistoryTable(YearlyTable):
+    """Every value that a station-day ever had: one row per version, the first from before all deliveries or from one."""
+
+    def __init__(self, spark: SparkSession, root: str, seed: DataFrame | None = None):
+        if seed is not None:
+            nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in HISTORY_SCHEMA.fields[6:]]
+            seed = seed.select(*RECORD_COLUMNS, F.lit(1).alias("version"), *nothing)
+        super().__init__(spark, root, HISTORY_SCHEMA, [*RECORD_KEY, "version"], F.year("date"), seed)
