@@ -36,6 +36,13 @@ def _symbol_table() -> np.ndarray:
     return table
 
 
+def _before(marks: np.ndarray) -> np.ndarray:
+    """How many marks are set before each place, and in all; texts are taken in slices far below 2^31 characters."""
+    out = np.zeros(len(marks) + 1, np.int32 if len(marks) < 2**31 else np.int64)
+    np.cumsum(marks, out=out[1:])
+    return out
+
+
 class Grams:
     """Every text as a sequence of SYMBOLS symbols, and each symbol with the ones before it as a number.
 
@@ -60,19 +67,19 @@ class Grams:
         cut = np.zeros(len(data) + 2, np.int32)
         np.add.at(cut, starts[again] + 1, 1)
         np.add.at(cut, np.minimum(stops + 1, np.repeat(bounds[1:], np.diff(own)))[again], -1)
-        keep = np.cumsum(cut[:len(data)]) == 0
-        whole, bounds = bounds, np.append(0, np.cumsum(keep))[bounds]
+        keep = np.cumsum(cut[:len(data)], dtype=np.int32) == 0
+        kept = _before(keep)
+        whole, bounds = bounds, kept[bounds]
         symbols = symbols[keep]
         context = symbols[symbols != REPEAT]
-        before = np.append(0, np.cumsum(symbols != REPEAT))  # symbols of the context before each place
+        before = _before(symbols != REPEAT)  # symbols of the context before each place
         first = np.repeat(before[bounds[:-1]], np.diff(bounds))
-        kept = np.append(0, np.cumsum(keep))
         self.spans = kept[starts[~again]], kept[stops[~again]], np.repeat(np.arange(len(texts)), np.diff(own))[~again]
         self.words = word_hashes(data, whole, self.exact)[0][~again]
         grams = symbols.copy()
         for back in range(1, ORDER):
             at = before[:-1] - back
-            grams += np.where(at >= first, context[np.maximum(at, 0)] if len(context) else START, START) * SYMBOLS**back
+            grams += np.where(at >= first, context[np.maximum(at, 0)] if len(context) else START, np.int32(START)) * np.int32(SYMBOLS**back)
         return grams, bounds
 
     def passages(self, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -207,8 +214,8 @@ def with_surprise(docs: DataFrame, trusted: DataFrame, carry: Column, text_col:
     spark = docs.sparkSession
     table, n_words = train(trusted)
     model = spark.sparkContext.broadcast(table)
-    # Sums by document come from every shard, so there are fewer shards than partitions in large runs.
-    shards = math.ceil(4 * math.sqrt(int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    # A task takes a shard as a whole, so shards are as many as partitions.
+    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(carry.alias("row"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
     row_type = rows.schema["row"].dataType.simpleString()
 
@@ -239,10 +246,10 @@ def with_surprise(docs: DataFrame, trusted: DataFrame, carry: Column, text_col:
                 pa.array([_packed(np.diff(seen[x:y][other[x:y]], prepend=np.uint32(0))) for _, x, y in parts], pa.binary()),
                 pa.array([_packed(n[x:y]) for _, x, y in parts], pa.binary()),
                 pa.array([_packed(own[x:y]) for _, x, y in parts], pa.binary()),
-                pa.array([_packed(other[x:y]) for _, x, y in parts], pa.binary()), pa.array([size] * len(parts), pa.int32()),
+                pa.array([_packed(other[x:y]) for _, x, y in parts], pa.binary()),
                 pa.ListArray.from_arrays(pa.array(heads), batch.column(0)),
                 pa.array([np.stack([base, np.diff(bounds)]).tobytes() if i == home else b"" for i, _, _ in parts], pa.binary()),
-            ], ["shard", "batch", "keys", "counts", "texts", "starts", "size", "rows", "base"])
+            ], ["shard", "batch", "keys", "counts", "texts", "starts", "rows", "base"])
             number += 1
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
@@ -255,28 +262,32 @@ def with_surprise(docs: DataFrame, trusted: DataFrame, carry: Column, text_col:
         each = np.exp(np.minimum(spelled, 600)) / max(n_words, 1)
         sums = []
         columns = (("keys", np.uint32), ("counts", np.int32), ("texts", np.int32), ("starts", bool))
-        for own, n, text, starts, size in zip(*(_unpacked(asked[c], kind) for c, kind in columns), asked["size"].to_pylist()):
+        for own, n, text, starts in zip(*(_unpacked(asked[c], kind) for c, kind in columns)):
             own = np.cumsum(own, dtype=np.uint32)
-            out = np.zeros((2, size), np.float32)
+            out, found = np.zeros((2, 0), np.float32), np.zeros(0, np.int32)
             if len(keys) and len(own):
                 place = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
                 which = np.cumsum(starts) - 1
                 hit = np.flatnonzero((keys[place] == own)[which])
                 own, place, n, text = own[which[hit]], place[which[hit]], n[hit], text[hit]
                 weight = n * np.where(own & 1, 0.25, 0.5)  # a word is in two pairs
-                for i, left in enumerate((counts[place], np.maximum(counts[place] - n, 0))):
-                    out[i] = np.bincount(text, weight * np.log1p(left * each[place]), size)
-            sums.append(out.tobytes())
+                found, text = np.unique(text, return_inverse=True)  # most shards have words of some documents only
+                lefts = (counts[place], np.maximum(counts[place] - n, 0))
+                out = np.array([np.bincount(text, weight * np.log1p(left * each[place]), len(found)) for left in lefts], np.float32)
+            sums.append(np.concatenate([found.astype(np.int32).view(np.float32), out.ravel()]).tobytes())
         return pa.table([asked["batch"], asked["rows"], asked["base"], pa.array(sums, pa.binary())], ["batch", "rows", "base", "sums"])
 
     def total(parts: pa.Table) -> pa.Table:
-        sums = sum(np.frombuffer(x, np.float32).astype(np.float64) for x in parts["sums"].to_pylist()).reshape(2, -1)
         base, n = np.frombuffer(b"".join(parts["base"].to_pylist())).reshape(2, -1)
+        sums = np.zeros((2, len(n)))
+        for part in parts["sums"].to_pylist():
+            found, *own = np.frombuffer(part, np.float32).reshape(3, -1)
+            sums[:, found.view(np.int32)] += own
         means = [pa.array((base - own) / np.maximum(n, 1), mask=n == 0) for own in sums]
         return pa.table([parts["rows"].combine_chunks().flatten(), *means], ["row", "surprise", "held_out"])
 
     asked = rows.mapInArrow(
-        ask, f"shard int, batch bigint, keys binary, counts binary, texts binary, starts binary, size int, "
+        ask, f"shard int, batch bigint, keys binary, counts binary, texts binary, starts binary, "
         f"rows array<{row_type}>, base binary",
     )
     answered = asked.groupBy("shard").cogroup(passages(trusted, model, shards).groupBy("shard")).applyInArrow(

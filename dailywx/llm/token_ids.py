@@ -19,6 +19,8 @@ from tokenizers import Tokenizer
 
 #: Words whose ids a Python worker remembers; at about 200 bytes each.
 REMEMBERED = 600_000
+#: Runs of white space from this length on are too much for the fast way.
+LONG_SPACE = 500_000
 OTHER_SPACE = re.compile(r"[^\S \n]")
 #: Letters, and ASCII punctuation that is never part of a contraction or a word.
 RUNS = re.compile(r"[^\W\d_]+|[!-&(-/:-@\[-^`{-~]+")
@@ -33,10 +35,23 @@ def _printable_bytes() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-class ByteEncoder:
-    """For byte-level vocabularies that keep white space; special tokens' strings are ordinary text."""
+class LibraryEncoder:
+    """The tokenizer itself, for texts that hold the string of a special token or need the library otherwise."""
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.library = Tokenizer.from_file(path)
+        self.special = re.compile("|".join(re.escape(x.content) for x in self.library.get_added_tokens_decoder().values()) or "(?!)")
+
+    def library_ids(self, text: str) -> bytes:
+        return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
+class ByteEncoder(LibraryEncoder):
+    """For byte-level vocabularies that keep white space."""
+
+    def __init__(self, path: str):
+        super().__init__(path)
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         special = {x["content"] for x in spec["added_tokens"]}
@@ -45,10 +60,22 @@ class ByteEncoder:
         self.encoding = tiktoken.Encoding("bytes", pat_str=BYTE_LEVEL_CUTS, mergeable_ranks=ranks, special_tokens={})
 
     def __call__(self, texts: Sequence[str]) -> list[bytes]:
-        return [np.array(self.encoding.encode_ordinary(x), "<u4").tobytes() for x in texts]
+        return [
+            self.library_ids(x) if self.special.search(x) or self._has_long_space(x)
+            else np.array(self.encoding.encode_ordinary(x), "<u4").tobytes()
+            for x in texts
+        ]
 
+    @staticmethod
+    def _has_long_space(text: str) -> bool:
+        """Looks at one character in LONG_SPACE, and around those that are white space."""
+        return any(
+            text[at].isspace() and re.compile(r"\s*").match(text, at).end() - at + len(text[:at]) - len(text[:at].rstrip()) >= LONG_SPACE
+            for at in range(LONG_SPACE - 1, len(text), LONG_SPACE)
+        )
 
-class WordEncoder(dict):
+
+class WordEncoder(dict, LibraryEncoder):
     """For vocabularies that ignore case and white space: a word has the same ids in any text, so it is encoded once.
 
     Runs of letters go straight to the merge table.  Digits, apostrophes and other signs, and texts with other white
@@ -56,9 +83,9 @@ class WordEncoder(dict):
     """
 
     def __init__(self, path: str):
-        super().__init__()
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
+        dict.__init__(self)
+        LibraryEncoder.__init__(self, path)
+        self.tokenizer = Tokenizer.from_file(path)  # for single words, which are no special tokens in other case
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.shown = {b: c for c, b in _printable_bytes().items()}
@@ -84,7 +111,8 @@ class WordEncoder(dict):
         """The ids of each text."""
         # A capital sigma has two lower-case forms; the tokenizer must choose.
         return [
-            self._encode(x) if "\u03a3" in x or OTHER_SPACE.search(x) else b"".join([self[p] for p in x.lower().split()])
+            self.library_ids(x) if "\u03a3" in x or OTHER_SPACE.search(x) or self.special.search(x)
+            else b"".join([self[p] for p in x.lower().split()])
             for x in texts
         ]
 

@@ -13,12 +13,12 @@ from dailywx.llm.token_files import STRIDE, Code, code_lengths, read_token_files
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 needs_tokenizers = pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR isn't set")
-ODD = [(400, "tabs\tand spaces  here", "en", "x"), (401, "ΟΔΟΣ İ 'tis 12½ a_b é <|endoftext|> x", "en", "x")]
+ODD = [(400, "tabs\tand spaces  here", "en", "x"), (401, "ΟΔΟΣ İ 'tis 12½ a_b é <|endoftext|> x <|ENDOFTEXT|>", "en", "x"),
+       (402, "<|ENDOFTEXT|> in capitals, 12<|x", "en", "x"), (403, "so" + " " * 2_000_000 + "long\n", "en", "x")]
 
 
 def _ids(name, rows, end):
     tokenizer = Tokenizer.from_file(os.path.join(FOLDER, name))
-    tokenizer.encode_special_tokens = True
     return {r[0]: tokenizer.encode(r[1] or "", add_special_tokens=False).ids + [end] for r in rows}
 
 
