@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailywx.llm import contamination, digest_index, licenses, near_duplicates, packing, quality, shard_table, token_files
-from dailywx.llm import repeated_lines, vector_codes, vectors, whitening
+from dailywx.llm import examples, page_text, repeated_lines, url_filter, vector_codes, vectors, whitening
 from dailywx.session import checkpoint, fresh_dir
 
 
@@ -69,6 +69,16 @@ def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return licenses.scan_licenses(table(spark, tables_dir, "documents")).drop("spans")
 
 
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every page, whether its URL is allowed or blocked, and by which rule; the library's own examples train the rest."""
+    return url_filter.judge_urls(table(spark, tables_dir, "pages"), url_filter.train(examples.labelled_urls(spark)))
+
+
+def texts_of_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page, by a model of the library's own examples."""
+    return page_text.extract_text(table(spark, tables_dir, "pages"), examples.labelled_pages(spark))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each document reads like those labelled as good: its perplexity and its language's limit."""
     good = table(spark, tables_dir, "labels").where("quality = 1")

@@ -12,7 +12,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+#: Comments, tags and declarations; one that doesn't end takes the rest of the page, so that no text is read twice.
+TOKEN = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)"""
+    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)""", re.S,
+)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 SPACE = re.compile(r"\s+")
 #: Elements whose content is not markup, or never shown.
@@ -47,7 +51,7 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
     decoded.  Scripts, styles, comments and the head's title are left out.  Markup may be broken or cut short.
     """
     nodes, open_, blocks, run = [Node("page", -1)], [0], [], []
-    at, links = 0, 0
+    at, links, tags_open = 0, 0, Counter()
 
     def flush() -> None:
         text = SPACE.sub(" ", html.unescape("".join(run))).strip()
@@ -57,8 +61,11 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
         run.clear()
 
     def close(tags: set[str], within: set[str]) -> None:
+        if not any(tags_open[t] for t in tags):
+            return
         for i in range(len(open_) - 1, 0, -1):
             if nodes[open_[i]].tag in tags:
+                tags_open.subtract(nodes[n].tag for n in open_[i:])
                 del open_[i:]
                 return
             if nodes[open_[i]].tag in within:
@@ -93,6 +100,7 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
         elif tag not in VOID:
             close({"p"}, SCOPES)
             close(ENDS.get(tag, set()), SCOPES - {"td", "th"})
+            tags_open[tag] += 1
             nodes.append(Node(tag, open_[-1], found[3]))
             open_.append(len(nodes) - 1)
     flush()

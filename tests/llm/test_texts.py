@@ -3,6 +3,7 @@ import random
 from corpus import SCHEMA, documents, say
 from pyspark.sql import functions as F
 
+from dailywx.llm import jobs
 from dailywx.llm.contamination import clean_documents, find_passages, words_of
 from dailywx.llm.licenses import scan_licenses
 from dailywx.llm.page_text import PageModel, extract_text
@@ -110,7 +111,22 @@ def test_main_text_of_pages(spark):
         labelled.append((f"<body>{around}<article>{''.join(f'<p>{b}</p>' for b in blocks)}</article><footer>{say(made, 5)}</footer>", "\n".join(blocks)))
     model = PageModel(labelled[:40])
     assert [model.text(page).split("\n\n") for page, _ in labelled[40:]] == [text.split("\n") for _, text in labelled[40:]]
+    for broken in ("<a " * 300_000, "<!x" * 300_000, "<p title='x" * 90_001, "<div>" * 30_000 + "</p>" * 30_000):  # in linear time
+        assert model.text(f"<article><p>{labelled[0][1]}</p></article>{broken}") is not None
     page = "<nav><a>Home</a></nav><article><h1>A &amp;\n B</h1><script>'</p>'</script><p><b>one<br><p>two <i>th</i>ree</article><footer>(c)"
     pages = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "u", "< <p")], "page_id int, url string, html string")
     found = {r.page_id: r for r in extract_text(pages, spark.createDataFrame(labelled, "html string, text string")).collect()}
     assert (found[1].text, found[1].n_chars, found[2].text) == ("A & B\n\none\n\ntwo three", 21, "")
+
+
+def test_the_jobs_over_pages_learn_from_the_examples(spark, tmp_path):
+    rows = [(1, "http://x.example.net/en/a", "<body><article>Short text.</article></body>"), (2, "https://casino-poker.example.com/", None),
+            (2, None, ""), (3, "http://garden.example.org/notes", "<main><p>One.</p><p>Two.</p></main><footer>(c) us</footer>")]
+    spark.createDataFrame(rows, "page_id int, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    texts = jobs.texts_of_pages(spark, str(tmp_path)).collect()
+    assert sorted((r.page_id, r.text, r.n_chars) for r in texts) == [(1, "Short text.", 11), (2, "", 0), (2, "", 0), (3, "One.\n\nTwo.", 10)]
+    judged = {(r.page_id, r.host): (r.rule, r.verdict) for r in jobs.judged_pages(spark, str(tmp_path)).collect()}
+    assert judged[1, "x.example.net"] == ("example.net/en/", "allow") and judged[2, "casino-poker.example.com"] == (None, "block")
+    assert judged[3, "garden.example.org"] == (None, "allow") and len(judged) == 4
+    spark.createDataFrame([], "page_id int, url string, html string").write.parquet(f"{tmp_path}/none/pages.parquet")
+    assert jobs.texts_of_pages(spark, f"{tmp_path}/none").count() == jobs.judged_pages(spark, f"{tmp_path}/none").count() == 0
