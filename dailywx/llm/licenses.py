@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -13,42 +14,111 @@ from dailywx.llm.text import slices, texts_of
 #: Phrases that name a licence wherever they stand.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Notices by which works are put under a licence.
+#: Texts and notices of licences, in paragraphs that are looked for one by one.  Short licences are here as a whole; of
+#: long ones, the notice by which works are put under them.
 NOTICES = {
-    "mit": "Released under the MIT License. Permission is hereby granted, free of charge, to any person obtaining a copy "
-    "of this software and associated documentation files, to deal in the Software without restriction.",
-    "apache": "Licensed under the Apache License, Version 2.0. You may not use this file except in compliance with the "
-    "License.",
-    "gpl": "This work is licensed under the GNU General Public License, version 3. This program is free software: you can "
-    "redistribute it and/or modify it under the terms of the GNU General Public License.",
-    "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-    "the following conditions are met.",
-    "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License. Licensed under CC BY "
-    "4.0.",
-    "cc-by-sa": "This work is licensed under a Creative Commons Attribution ShareAlike 4.0 International License. "
-    "Licensed under CC BY SA 4.0.",
-    "cc-by-nc": "This work is licensed under a Creative Commons Attribution NonCommercial 4.0 International License. "
-    "Licensed under CC BY NC 4.0.",
+    "mit": """Released under the MIT License.
+
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
+files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy,
+modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+Software is furnished to do so, subject to the following conditions:
+
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
+files, to deal in the Software without restriction.
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
+Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
+ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
+    "isc": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+granted, provided that the above copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED
+WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR
+CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF
+CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
+SOFTWARE.""",
+    "bsd": """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+
+Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+
+Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+
+Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF
+USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT
+LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED
+OF THE POSSIBILITY OF SUCH DAMAGE.""",
+    "zlib": """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held
+liable for any damages arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and
+redistribute it freely, subject to the following restrictions:
+
+The origin of this software must not be misrepresented; you must not claim that you wrote the original software. If you use
+this software in a product, an acknowledgment in the product documentation would be appreciated but is not required.
+
+Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software.
+
+This notice may not be removed or altered from any source distribution.""",
+    "unlicense": """This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a
+compiled binary, for any purpose, commercial or non-commercial, and by any means.""",
+    "apache": """Licensed under the Apache License, Version 2.0.
+
+You may not use this file except in compliance with the License.
+
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS
+IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.""",
+    "gpl": """This work is licensed under the GNU General Public License, version 3.
+
+This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License.
+
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty
+of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.""",
+    "cc-by": """This work is licensed under a Creative Commons Attribution 4.0 International License.
+
+Licensed under CC BY 4.0.""",
+    "cc-by-sa": """This work is licensed under a Creative Commons Attribution ShareAlike 4.0 International License.
+
+Licensed under CC BY SA 4.0.""",
+    "cc-by-nc": """This work is licensed under a Creative Commons Attribution NonCommercial 4.0 International License.
+
+Licensed under CC BY NC 4.0.""",
     "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "epl": """This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0
+which is available at""",
 }
 
 
 class NoticeAutomaton:
-    """All runs of words of the notices' sentences in one automaton; a state knows where its runs end."""
+    """All runs of words of the notices' paragraphs in one automaton; a state knows where its runs end."""
 
     def __init__(self, notices: dict[str, str]):
         self.next: list[dict[bytes, int]] = [{}]
         self.link, self.length = [-1], [0]
         self.ends: list[set[tuple[int, int]]] = [set()]
-        self.sentences: list[tuple[str, int]] = []
+        self.paragraphs: list[tuple[str, int]] = []
         for label, text in notices.items():
-            for sentence in text.split(". "):
-                words = words_of(sentence.encode())
+            for paragraph in text.split("\n\n"):
+                words = words_of(paragraph.encode())
                 last = 0
                 for i, word in enumerate(words):
                     last = self._extend(last, word)
-                    self.ends[last].add((len(self.sentences), i + 1))
-                self.sentences.append((label, len(words)))
+                    self.ends[last].add((len(self.paragraphs), i + 1))
+                self.paragraphs.append((label, len(words)))
         for state in sorted(range(1, len(self.next)), key=lambda s: -self.length[s]):
             self.ends[self.link[state]] |= self.ends[state]
 
@@ -99,24 +169,37 @@ class NoticeAutomaton:
         if length:
             yield len(words), length, state
 
-    def covered(self, words: list[bytes], least: int, gap: int) -> list[tuple[str, float, int, int]]:
-        """(label, share, start, stop) of each sentence of which a chain of matches covers a part.
+    def covered(self, words: list[bytes], least: int, gap: int, share: float) -> list[tuple[str, float, int, int]]:
+        """(label, share, start, stop) of every place where a chain of matches covers that ``share`` of a paragraph.
 
-        A chain is matches of ``least`` words or more that follow each other in the text and in the sentence, with up to
-        ``gap`` words between them.  ``share`` is the part of the sentence's words in its best chain.
+        A chain is matches of ``least`` words or more that follow each other in the text and in the paragraph, with up to
+        ``gap`` words between them.  Of chains of one paragraph that overlap, the one with most words counts.
         """
-        chains: dict[int, list[tuple[int, int, int, int]]] = {}
+        growing: dict[int, list[tuple[int, int, int, int]]] = {}  # by paragraph: (start, stop, end in it, words)
+        whole: dict[int, list[tuple[int, int, int]]] = {}
         for stop, length, state in self.matches(words):
             if length < least:
                 continue
-            for sentence, end in self.ends[state]:
+            for paragraph, end in self.ends[state]:
                 start, n = stop - length, length
-                for a, b, e, m in chains.get(sentence, ()):
-                    if b <= stop - length <= b + gap and e <= end - length and m + length > n:
+                # Matches come in text order, so a chain that is too far behind can't grow any more.
+                near = [c for c in growing.get(paragraph, ()) if c[1] + gap >= stop - length]
+                for a, b, e, m in near:
+                    if b <= stop - length and e <= end - length and m + length > n:
                         start, n = a, m + length
-                chains.setdefault(sentence, []).append((start, stop, end, n))
-        best = {s: max(own, key=lambda c: (c[3], -c[0])) for s, own in chains.items()}
-        return [(self.sentences[s][0], n / self.sentences[s][1], a, b) for s, (a, b, _, n) in sorted(best.items())]
+                growing[paragraph] = [*near, (start, stop, end, n)]
+                if n >= share * self.paragraphs[paragraph][1]:
+                    whole.setdefault(paragraph, []).append((n, start, stop))
+        found = []
+        for paragraph, chains in whole.items():
+            label, size = self.paragraphs[paragraph]
+            taken: list[tuple[int, int]] = []
+            for n, start, stop in sorted(chains, key=lambda c: (-c[0], c[1])):
+                at = bisect.bisect(taken, (start, stop))
+                if (not at or taken[at - 1][1] <= start) and (at == len(taken) or stop <= taken[at][0]):
+                    taken.insert(at, (start, stop))
+                    found.append((label, n / size, start, stop))
+        return sorted(found, key=lambda x: x[2:])
 
 
 def scan_licenses(
@@ -127,7 +210,7 @@ def scan_licenses(
 
     Returns (doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score, spans).  ``n_base`` counts the
     places of ``phrases``, and ``first_word`` and ``last_word`` are the smallest and largest of them, null if there is
-    none.  ``labels`` also has the notices of which a sentence is covered to at least ``share``; ``spans`` says where.
+    none.  ``labels`` also has the licences of which a paragraph is covered to at least ``share``; ``spans`` has every such place.
     ``score`` is the largest share, or 1 with a phrase.  Null text has no words.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
@@ -151,7 +234,7 @@ def scan_licenses(
                     (i + 1 - len(p), label) for i, word in enumerate(words) if word in ends
                     for p, label in wanted.items() if i + 1 >= len(p) and tuple(words[i + 1 - len(p):i + 1]) == p
                 ]
-                spans = [x for x in automaton.covered(words, least, gap) if x[1] >= share]
+                spans = automaton.covered(words, least, gap, share)
                 base = {label for _, label in found}
                 at = [i for i, _ in found]
                 out.append((

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dailywx.llm import jobs
 from dailywx.llm.contamination import clean_documents, find_passages, words_of
-from dailywx.llm.licenses import scan_licenses
+from dailywx.llm.licenses import NOTICES, NoticeAutomaton, scan_licenses
 from dailywx.llm.page_text import PageModel, extract_text
 from dailywx.llm.quality import judge
 from dailywx.llm.shard_table import fill_table, place
@@ -70,6 +70,27 @@ def test_licence_phrases_and_notices(spark):
     assert (found[1].n_base, found[1].first_word, found[1].last_word, found[1].base_labels) == (2, 4, 8, "mit")
     assert (found[2].base_labels, found[2].labels, found[2].first_word) == ("", "cc-by-nc", None)
     assert found[3].labels == found[4].labels == "" and found[4].n_words == 0
+    twice = spark.createDataFrame([rows[1], rows[1]], "doc_id int, text string, lang string, labels string")
+    assert [r.labels for r in scan_licenses(twice).collect()] == ["cc-by-nc"] * 2 and scan_licenses(twice.limit(0)).count() == 0
+
+
+def test_every_place_of_a_licence_paragraph_is_found():
+    made, automaton = random.Random(8), NoticeAutomaton(NOTICES)
+    paragraphs = [(label, words_of(p.encode())) for label, text in NOTICES.items() for p in text.split("\n\n")]
+    for _ in range(20):
+        words, planted = words_of(say(made, 30).encode()), []
+        for label, paragraph in made.sample(paragraphs, 4):
+            planted.append((label, 1.0, len(words), len(words) + len(paragraph)))
+            words += paragraph + words_of(say(made, 12).encode())
+        found = automaton.covered(words, 3, 5, 0.7)
+        assert set(planted) <= set(found)
+        inside = [i for _, _, a, b in planted for i in range(a, b)]
+        assert all(a in inside and b - 1 in inside for _, _, a, b in found)  # others are like paragraphs of other licences
+    label, paragraph = next(x for x in paragraphs if x[0] == "isc")
+    assert automaton.covered(paragraph[:10] + [b"new"] * 3 + paragraph[11:], 3, 5, 0.9)[0][0] == "isc"
+    assert not automaton.covered(paragraph[:10] + [b"new"] * 6 + paragraph[10:], 3, 5, 0.9)
+    many = automaton.covered((paragraph + [b"x"] * 9) * 20_000, 3, 5, 0.9)  # 4 MB of notices, in linear time
+    assert [x[2] for x in many if x[0] == "isc"] == [i * (len(paragraph) + 9) for i in range(20_000)]
 
 
 def test_urls_by_rule_then_by_characters(spark):
