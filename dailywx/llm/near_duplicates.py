@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dailywx.llm.components import connected_components
@@ -15,7 +15,8 @@ from dailywx.llm.text import byte_classes, mixed, slices, text_bytes, texts_of,
 from dailywx.session import checkpoint
 
 WHITE_SPACE = b" \t\n\v\f\r"
-SLOTS = 1 << 20
+#: Hash slots in which shingles are counted, and how many of them one row of partial counts has.
+SLOTS, SLICE = 1 << 22, 1 << 16
 LEAST_BITS = 1024
 
 
@@ -46,23 +47,35 @@ class Shingles:
 
 
 def _levels(rows: DataFrame, shingles: Shingles) -> np.ndarray:
-    """How common shingles are, by hash slot: 0, or the binary order of magnitude if a task saw its slot often.
+    """How common shingles are, by hash slot: 0, or the binary order of magnitude if the slot is met far more than most.
 
-    All texts are counted.  The result has SLOTS bytes whatever the input, and only orders the shingles of a document:
-    any other order gives the same links.
+    All texts are counted, and the counts of all tasks are summed before they are judged.  The result has SLOTS bytes
+    whatever the input, and only orders the shingles of a document: any other order gives the same links.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SLOTS, np.int64)
+        total = np.zeros(SLOTS, np.uint32)
         for batch in (part for whole in batches for part in slices(whole, 0)):
-            total += np.bincount((shingles.all(batch.column(0))[0] % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
-        often = np.flatnonzero(total > 16 + 3 * total.mean())
-        yield pa.RecordBatch.from_arrays([pa.array(often), pa.array(total[often])], ["slot", "n"])
-
-    levels = np.zeros(SLOTS, np.uint8)
-    for slot, n in rows.select("text").mapInArrow(count, "slot bigint, n bigint").groupBy("slot").sum("n").collect():
-        levels[slot] = n.bit_length()
-    return levels
+            found, n = np.unique(shingles.all(batch.column(0))[0] % np.uint64(SLOTS), return_counts=True)
+            total[found.astype(np.int64)] += n.astype(np.uint32)
+        for i, part in enumerate(total.reshape(-1, SLICE)):
+            if part.any():
+                yield pa.RecordBatch.from_pydict({"slice": pa.array([i], pa.int32()), "counts": [part.tobytes()]})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for i, part in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                totals[i] = totals.get(i, 0) + np.frombuffer(part, np.uint32).astype(np.int64)
+        for i, total in totals.items():
+            yield pa.RecordBatch.from_pydict({"slice": pa.array([i], pa.int32()), "counts": [total.tobytes()]})
+
+    schema = "slice int, counts binary"
+    total = np.zeros(SLOTS, np.int64)
+    for row in rows.select("text").mapInArrow(count, schema).repartition("slice").mapInArrow(add_up, schema).toLocalIterator():
+        total[row["slice"] * SLICE:(row["slice"] + 1) * SLICE] = np.frombuffer(row["counts"], np.int64)
+    often = total > 16 + 3 * total.mean()
+    return np.where(often, np.frexp(total.astype(float))[1], 0).astype(np.uint8)
 
 
 def _sketches(rows: DataFrame, shingles: Shingles, percent: int) -> DataFrame:
@@ -157,10 +170,9 @@ def linked_documents(
     core = F.col("n") - F.ceil(2 * percent * F.col("n") / (100 + percent) - 1e-9) + 1
     firsts = sketches.where("n > 0").join(groups.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     posts = firsts.select("doc_id", "n", core.alias("core"), F.posexplode("keys").alias("at", "key"))
-    by_key = Window.partitionBy("key")
     posts = posts.select("key", "doc_id", "n", "at", (F.col("at") < F.col("core")).alias("core"))
-    posts = posts.withColumn("many", F.count(F.lit(1)).over(by_key)).withColumn("any", F.max("core").over(by_key))
-    posts = checkpoint(posts.where("many > 1 AND any").drop("many", "any"), "shared-shingles")
+    shared = posts.groupBy("key").agg(F.count(F.lit(1)).alias("many"), F.max("core").alias("any")).where("many > 1 AND any")
+    posts = checkpoint(_with(posts, shared.select("key"), ["key"]), "shared-shingles")
 
     gathered = _similar(_one_per_tile(posts, percent), sketches, rows, shingles, percent)
     links = gathered.unionByName(
@@ -176,14 +188,19 @@ def linked_documents(
     )
 
 
+def _with(posts: DataFrame, facts: DataFrame, key: list[str]) -> DataFrame:
+    """``posts`` with what is known of their key; written first, so that Spark can split a shingle that very many share."""
+    return posts.join(checkpoint(facts, "shingle-facts"), key)
+
+
 def _one_per_tile(posts: DataFrame, percent: int) -> DataFrame:
     """For each document the one it shares most tiles with among those that come first in a tile."""
     width = -math.log(percent / 100) or 1e-3
     band = F.log("n") / width
     # Two bandings, shifted by half a band, so that documents of about the same size always meet in one.
     tiles = posts.withColumn("band", F.explode(F.array(F.floor(band), -1 - F.floor(band + 0.5))))
-    head = F.min(F.when(F.col("core"), F.struct("n", "doc_id"))).over(Window.partitionBy("key", "band"))
-    pairs = tiles.select("doc_id", head["doc_id"].alias("head")).where("head <> doc_id")
+    heads = tiles.where("core").groupBy("key", "band").agg(F.min(F.struct("n", "doc_id"))["doc_id"].alias("head"))
+    pairs = _with(tiles, heads, ["key", "band"]).select("doc_id", "head").where("head <> doc_id")
     counted = pairs.groupBy("doc_id", "head").count()
     return counted.groupBy("doc_id").agg(F.max_by("head", F.struct("count", "head")).alias("a")).select("a", F.col("doc_id").alias("b"))
 
@@ -191,10 +208,9 @@ def _one_per_tile(posts: DataFrame, percent: int) -> DataFrame:
 def _across_groups(posts: DataFrame, names: DataFrame, percent: int) -> DataFrame:
     """Pairs of documents of different groups that share a shingle and are of similar size."""
     named = posts.join(names.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    named = named.withColumn("component", F.coalesce("component", "doc_id"))
-    by_key = Window.partitionBy("key")
-    mixed_keys = F.min("component").over(by_key) < F.max("component").over(by_key)
-    named = checkpoint(named.withColumn("mixed", mixed_keys).where("mixed").drop("mixed"), "mixed-shingles")
+    named = checkpoint(named.withColumn("component", F.coalesce("component", "doc_id")), "named-shingles")
+    several = named.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    named = checkpoint(_with(named, several.select("key"), ["key"]), "mixed-shingles")
 
     def side(x: str) -> list[Column]:
         return [F.col("key"), *(F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "n", "at", "component"))]

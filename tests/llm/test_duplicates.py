@@ -1,10 +1,12 @@
 import hashlib
+import random
+from collections import Counter
 
 from corpus import SCHEMA, documents, linked
 from pyspark.sql import functions as F
 
 from dailywx.llm.digest_index import DigestIndex
-from dailywx.llm.near_duplicates import linked_documents
+from dailywx.llm.near_duplicates import Shingles, _sketches, linked_documents
 
 
 def _digest(text):
@@ -30,6 +32,19 @@ def test_exact_copies_and_a_second_batch(spark, tmp_path):
     assert again.unseen_documents(docs.limit(0)).count() == 0
 
 
+def test_a_phrase_that_very_many_documents_share_pairs_nobody(spark):
+    made = random.Random(9)
+    phrase = "all of this is shared by every single document here and nothing else is ever the same"
+    own = lambda: " ".join(f"w{made.randrange(10**9)}" for _ in range(30))
+    rows = [(i, f"{own()} {phrase} {own()}") for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(60)  # a few in each task
+    shingles = Shingles(5)
+    sketches = _sketches(docs, shingles, 80).collect()
+    keys = Counter(key for r in sketches for key in r["keys"])
+    assert len(sketches) == 1200 and max(keys.values()) <= 3
+    assert {r.component_id for r in linked_documents(docs).collect()} == set(range(1200))
+
+
 def test_near_copies_match_comparing_all_pairs(spark):
     rows = documents(2)
     docs = spark.createDataFrame(rows, SCHEMA)
