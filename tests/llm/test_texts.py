@@ -1,3 +1,4 @@
+import hashlib
 import random
 
 from corpus import SCHEMA, documents, say
@@ -27,7 +28,9 @@ def test_passages_match_looking_everywhere(spark):
         words = words_of((text or "").encode())
         for i in range(max(1, len(words) - 12) if words else 0):
             strings.setdefault(tuple(words[i:i + 13]), set()).add(item)
-    for r in find_passages(docs, benchmark, F.struct("doc_id", "text")).collect():
+    found = [r for size in (1 << 20, 40) for r in find_passages(docs, benchmark, F.struct("doc_id", "text"), block_bytes=size).collect()]
+    assert len(found) == 2 * len(rows)
+    for r in found:
         words, hit, ids = words_of((r.row.text or "").encode()), set(), set()
         for string, own in strings.items():
             for i in range(len(words) - len(string) + 1):
@@ -151,3 +154,17 @@ def test_the_jobs_over_pages_learn_from_the_examples(spark, tmp_path):
     assert judged[3, "garden.example.org"] == (None, "allow") and len(judged) == 4
     spark.createDataFrame([], "page_id int, url string, html string").write.parquet(f"{tmp_path}/none/pages.parquet")
     assert jobs.texts_of_pages(spark, f"{tmp_path}/none").count() == jobs.judged_pages(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_the_contamination_job(spark, tmp_path):
+    made = random.Random(11)
+    passage = say(made, 14)
+    rows = [(1, f"{say(made, 300)} {passage}"), (2, f"{say(made, 100)} {passage.upper()} {say(made, 20)}"), (2, None), (3, "")]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    items = [("b", passage), ("a", f"{passage} more"), ("c", None), (None, passage)]
+    spark.createDataFrame(items, "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    both, none = (hashlib.sha256(x).hexdigest() for x in (b"a,b", b""))
+    found = sorted(map(tuple, jobs.contaminated_documents(spark, str(tmp_path)).collect()))
+    assert found == [(1, 314, 14, 2, both, False), (2, 0, 0, 0, none, False), (2, 134, 14, 2, both, True), (3, 0, 0, 0, none, False)]
+    docs, benchmark = (spark.read.parquet(f"{tmp_path}/{t}.parquet") for t in ("documents", "benchmark"))
+    assert clean_documents(docs, benchmark.limit(0)).count() == 4 and clean_documents(docs.limit(0), benchmark).count() == 0
