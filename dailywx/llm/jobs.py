@@ -16,7 +16,13 @@ from dailywx.llm import examples, page_text, repeated_lines, url_filter, vector_
 from dailywx.session import checkpoint, fresh_dir
 
 
+#: Rows that Spark hands to Python at once.  Its own default, ten times as many, takes much memory for texts.
+BATCH_ROWS = 1000
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table of texts or vectors; from here on, the session hands rows to Python in batches that suit them."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 

@@ -95,12 +95,16 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, classes: np.ndarray) -> tu
     return mixed(out), np.searchsorted(starts, bounds)
 
 
-def slices(batch: pa.RecordBatch, column: int, most: int = 4 * WINDOW):
-    """Parts of ``batch`` with about ``most`` bytes of text each; a longer text is a part of its own."""
+def slices(batch: pa.RecordBatch, column: int, most: int = WINDOW):
+    """Parts of ``batch`` with about ``most`` bytes of text each; a longer text is a part of its own.
+
+    After each part, memory that Arrow has no more use for goes back to the system.
+    """
     sizes = np.cumsum(np.diff(text_bytes(batch.column(column))[1])) if batch.num_rows else np.zeros(0, np.int64)
     at = 0
     while at < batch.num_rows:
         done = sizes[at - 1] if at else 0
         to = max(int(np.searchsorted(sizes, done + most, "right")), at + 1)
         yield batch.slice(at, to - at)
+        pa.default_memory_pool().release_unused()
         at = to

@@ -39,9 +39,15 @@ class LibraryEncoder:
     """The tokenizer itself, for texts that hold the string of a special token or need the library otherwise."""
 
     def __init__(self, path: str):
+        self.path = path
+        with open(path, encoding="utf-8") as file:
+            self.spec = json.load(file)
+        self.special = re.compile("|".join(re.escape(x["content"]) for x in self.spec["added_tokens"]) or "(?!)")
+
+    @functools.cached_property
+    def library(self) -> Tokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.library = Tokenizer.from_file(path)
-        self.special = re.compile("|".join(re.escape(x.content) for x in self.library.get_added_tokens_decoder().values()) or "(?!)")
+        return Tokenizer.from_file(self.path)
 
     def library_ids(self, text: str) -> bytes:
         return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -52,8 +58,7 @@ class ByteEncoder(LibraryEncoder):
 
     def __init__(self, path: str):
         super().__init__(path)
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
+        spec = self.__dict__.pop("spec")
         special = {x["content"] for x in spec["added_tokens"]}
         as_byte = _printable_bytes()
         ranks = {bytes(map(as_byte.get, s)): i for s, i in spec["model"]["vocab"].items() if s not in special}
@@ -85,6 +90,8 @@ class WordEncoder(dict, LibraryEncoder):
     def __init__(self, path: str):
         dict.__init__(self)
         LibraryEncoder.__init__(self, path)
+        del self.spec
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)  # for single words, which are no special tokens in other case
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
