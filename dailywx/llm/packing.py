@@ -27,11 +27,12 @@ def token_pieces(
 ) -> DataFrame:
     """Tokenize whole texts, end each with ``end_id`` and cut only those longer than ``capacity``.
 
-    Returns (doc_id, piece, start, length, ids_crc32) and, if asked for, ``ids`` as little-endian 32-bit integers.
+    Returns (doc_id, piece, start, length, ids_crc32) and, if asked for, ``planes``: the lowest bytes of all ids, then the
+    next ones and so on, which takes half the room once Spark has compressed it.  ``pack`` turns them into ids.
     All pieces of a cut document but its first are full.  Null text is empty text: one piece with the end id alone.
     """
     rows = texts_of(docs, id_col, text_col)
-    names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
+    names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["planes"] * with_ids
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,7 +47,8 @@ def token_pieces(
                     start = max(0, stop - capacity) if piece else 0
                     own = ids[4 * start:4 * stop]
                     kept.append(i)
-                    out.append((piece, start, stop - start, zlib.crc32(own), own))
+                    planes = np.frombuffer(own, np.uint8).reshape(-1, 4).T.tobytes() if with_ids else b""
+                    out.append((piece, start, stop - start, zlib.crc32(own), planes))
             columns = list(zip(*out))
             kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()][:len(names) - 1]
             yield pa.RecordBatch.from_arrays(
@@ -54,7 +56,7 @@ def token_pieces(
             )
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    kinds = f"doc_id {id_type}, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids binary" * with_ids
+    kinds = f"doc_id {id_type}, piece int, start bigint, length bigint, ids_crc32 bigint" + ", planes binary" * with_ids
     return rows.mapInArrow(cut, kinds)
 
 
@@ -118,7 +120,8 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Place every row of ``pieces`` (doc_id, piece, length, ...) in a sequence: adds ``sequence_id`` and ``offset``.
 
     The pieces are counted by length and ranked within their length; only these counts, at most capacity x LINES
-    numbers, reach the driver.  Rows that repeat a document are packed like any other.
+    numbers, reach the driver.  Rows that repeat a document are packed like any other.  ``planes`` of ids become ``ids``,
+    as little-endian 32-bit integers.
     """
     spark = pieces.sparkSession
     pieces = checkpoint(pieces.withColumn("line", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(LINES)).cast("int")), "pieces")
@@ -129,16 +132,20 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     before = np.cumsum(table[::-1].ravel()).reshape(table.shape)[::-1] - table  # pieces in line before each (length, line)
     plan = spark.sparkContext.broadcast((before, best_fit_runs(counts, capacity)))
 
-    @F.pandas_udf("sequence_id bigint, offset bigint")
-    def place(length: pd.Series, line: pd.Series, rank: pd.Series) -> pd.DataFrame:
+    planes = ["planes"] * ("planes" in pieces.columns)
+
+    @F.pandas_udf("sequence_id bigint, offset bigint" + ", ids binary" * len(planes))
+    def place(length: pd.Series, line: pd.Series, rank: pd.Series, *planes: pd.Series) -> pd.DataFrame:
         before, runs = plan.value
         at = before[length.to_numpy(), line.to_numpy()] + rank.to_numpy() - 1
         first, sequence, each, offset, size = runs[np.searchsorted(runs[:, 0], at, "right") - 1].T
-        return pd.DataFrame({"sequence_id": sequence + (at - first) // each, "offset": offset + (at - first) % each * size})
+        places = {"sequence_id": sequence + (at - first) // each, "offset": offset + (at - first) % each * size}
+        ids = {"ids": column.map(lambda x: np.frombuffer(x, np.uint8).reshape(4, -1).T.tobytes()) for column in planes}
+        return pd.DataFrame(places | ids)
 
     rank = F.row_number().over(Window.partitionBy("length", "line").orderBy("doc_id", "piece"))
-    placed = pieces.withColumn("place", place("length", "line", rank))
-    return placed.select(*[c for c in pieces.columns if c != "line"], "place.sequence_id", "place.offset")
+    placed = pieces.withColumn("place", place("length", "line", rank, *planes))
+    return placed.select(*[c for c in pieces.columns if c not in ("line", "planes")], "place.*")
 
 
 def sequences(placed: DataFrame) -> DataFrame:
