@@ -10,17 +10,21 @@ shared checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import CapturedException
 
-from dailywx.operators import admission, climate, lines, lookups, quality, requests, rollups, screening
+from dailywx.operators import admission, climate, lines, lookups, quality, requests, rollups, screening, seasons
 from dailywx.operators.quality import batch_order
 from dailywx.plans import corrections
 from dailywx.plans import ingest as ingest_plan
 from dailywx.plans import refresh as refresh_plan
 from dailywx.plans.screening import screen
 from dailywx.plans.store import CorrectedRecordsTable, HistoryTable, RecordsTable, StatisticsTable
+from dailywx.plans.withdrawal import differences, withdraw_batch
 from dailywx.schemas import DUPLICATE_KEY, FILE_KEY, MEASURES, PARSE_ERROR, RECORD_KEY, STATISTICS_KEY
 from dailywx.session import fresh_dir
 from dailywx.sources import exchange
@@ -29,6 +33,19 @@ from dailywx.streaming.ingest import StreamIngest, listing_stream
 from dailywx.streaming.traffic import TrafficMonitor
 
 
+@contextmanager
+def _staged_stop(message: str) -> Iterator[None]:
+    """Let a recovery drill end with the error that it staged; any other error is raised.
+
+    A run without rows to write ends without that error.
+    """
+    try:
+        yield
+    except CapturedException as error:
+        if message not in str(error):
+            raise
+
+
 def _landing(spark, tables_dir) -> Landing:
     return Landing.from_tables(spark, tables_dir)
 
@@ -181,10 +198,8 @@ def ingest_resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     land = _landing(spark, tables_dir)
     table, reports = _new_records_table(spark, tables_dir)
     ingest_plan.ingest(spark, land, table, reports, batch_ids=_first_batch(land))
-    try:
+    with _staged_stop("load stopped"):
         ingest_plan.ingest(spark, land, table, reports, abort_when=F.col("date").isNotNull())
-    except CapturedException:
-        pass
     ingest_plan.ingest(spark, land, table, reports)
     return table.records()
 
@@ -239,10 +254,8 @@ def stream_ingest_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = listing_stream(spark, f"{tables_dir}/landing_files.parque[t]")
     stopped = StreamIngest(spark, "station_files", landing_lines, table, f"{root}/reports",
                            abort_when=F.col("date").isNotNull())
-    try:
+    with _staged_stop("load stopped"):
         stopped.start(source, f"{root}/checkpoint").awaitTermination()
-    except CapturedException:
-        pass
     job = StreamIngest(spark, "station_files", landing_lines, table, f"{root}/reports")
     job.start(source, f"{root}/checkpoint").awaitTermination()
     return job.outcomes()
@@ -263,6 +276,18 @@ def record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.current().select(*RECORD_KEY, "version", *MEASURES, "from_batch_id", "to_batch_id")
 
 
+def withdraw_first_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all landing batches, then take the earliest one back; the station-days that differ afterwards."""
+    land = _landing(spark, tables_dir)
+    table, reports = _new_records_table(spark, tables_dir)
+    outcomes = ingest_plan.ingest(spark, land, table, reports).outcomes()
+    first = _first_batch(land).first()
+    if first is None:
+        return differences(table.loaded(), table.loaded())
+    _, changes = withdraw_batch(land, table, outcomes, first["batch_id"], fresh_dir(spark, "withdrawal"))
+    return changes
+
+
 # ---------------------------------------------------------------- quality and climate
 
 
@@ -292,6 +317,26 @@ def temperature_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     return climate.temperature_trends(monthly_anomalies(spark, tables_dir))
 
 
+def homogeneous_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's periods without a shift of its temperatures against the other stations."""
+    return seasons.homogeneous_periods(monthly_anomalies(spark, tables_dir))
+
+
+def growing_seasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The frost-free season of each station-year and its growing degree days."""
+    return seasons.growing_seasons(records_table(spark, tables_dir))
+
+
+def heat_and_cold_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of days that are extreme for the place and the time of year."""
+    return seasons.heat_and_cold_spells(records_table(spark, tables_dir))
+
+
+def drought_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How dry the three months up to each month were, and which months belong to a drought."""
+    return seasons.drought_months(records_table(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- statistics
 
 
@@ -369,10 +414,8 @@ def refresh_resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame
     """A refresh stopped while writing, then run again; the table afterwards."""
     table = _new_statistics_table(spark, tables_dir)
     records = records_table(spark, tables_dir)
-    try:
+    with _staged_stop("update stopped"):
         refresh_plan.refresh(records, table, abort_when=F.col("year").isNotNull())
-    except CapturedException:
-        pass
     refresh_plan.refresh(records, table)
     return table.current()
 

@@ -441,6 +441,41 @@ SELECT station_id, min(year) AS first_year, max(year) AS last_year, count(*) AS
 FROM anomalies GROUP BY station_id HAVING min(year) < max(year)
 """
 
+GROWING_SEASONS_SQL = """
+WITH days AS (
+  SELECT station_id, year(date) AS year, date, nullif(max_temp, -9999) AS high, nullif(min_temp, -9999) AS low FROM stored_records
+), frosts AS (
+  SELECT station_id, year, max(date) FILTER (low <= 0 AND month(date) < 7) AS last_spring_frost,
+    min(date) FILTER (low <= 0 AND month(date) >= 7) AS first_autumn_frost
+  FROM days GROUP BY ALL HAVING count(low) > 0
+)
+SELECT f.*, count(d.date) AS n_days,
+  coalesce(sum((least(greatest(high / 10, 10), 30) + least(greatest(low / 10, 10), 30)) / 2 - 10), 0) AS growing_degree_days
+FROM frosts f LEFT JOIN days d ON d.station_id = f.station_id AND d.year = f.year AND high IS NOT NULL AND low IS NOT NULL
+  AND (last_spring_frost IS NULL OR date > last_spring_frost) AND (first_autumn_frost IS NULL OR date < first_autumn_frost)
+GROUP BY ALL
+"""
+
+HEAT_AND_COLD_SPELLS_SQL = """
+WITH days AS (
+  SELECT station_id, date, dayofyear(make_date(2001, month(date), CASE WHEN month(date) = 2 THEN least(day(date), 28) ELSE day(date) END)) AS no,
+    nullif(max_temp, -9999) AS high, nullif(min_temp, -9999) AS low FROM stored_records
+), extreme AS (
+  SELECT a.station_id, a.date, any_value(a.high) AS high, any_value(a.low) AS low,
+    10 * count(*) FILTER (b.high < a.high) >= 9 * count(b.high) AND any_value(a.high) IS NOT NULL AS hot,
+    10 * count(*) FILTER (b.low > a.low) >= 9 * count(b.low) AND any_value(a.low) IS NOT NULL AS cold
+  FROM days a JOIN days b ON a.station_id = b.station_id AND (abs(a.no - b.no) <= 7 OR abs(a.no - b.no) >= 358) GROUP BY a.station_id, a.date
+), found AS (
+  SELECT station_id, 'hot' AS kind, date, high AS value FROM extreme WHERE hot
+  UNION ALL SELECT station_id, 'cold', date, low FROM extreme WHERE cold
+), runs AS (
+  SELECT *, date - CAST(row_number() OVER (PARTITION BY station_id, kind ORDER BY date) AS INTEGER) AS run FROM found
+)
+SELECT station_id, kind, min(date) AS start_date, max(date) AS end_date, count(*) AS n_days,
+  CASE WHEN kind = 'hot' THEN max(value) ELSE min(value) END AS peak
+FROM runs GROUP BY station_id, kind, run HAVING count(*) >= 3
+"""
+
 _DELIVERED_CTE = PARSED_LINES_CTE + """
 , delivered AS (
   SELECT r.station_id, r.date, r.max_temp, r.min_temp, r.precipitation, r.batch_id, b.opened_at
@@ -506,6 +541,8 @@ BY_QUERY = {
     "screen_records": SCREENED_RECORDS_SQL,
     "monthly_anomalies": MONTHLY_ANOMALIES_SQL,
     "temperature_trends": TEMPERATURE_TRENDS_SQL,
+    "growing_seasons": GROWING_SEASONS_SQL,
+    "heat_and_cold_spells": HEAT_AND_COLD_SPELLS_SQL,
     "merge_corrected_files": MERGE_CORRECTED_FILES_SQL,
     "record_history": RECORD_HISTORY_SQL,
     "stream_request_traffic": REQUEST_TRAFFIC_SQL,

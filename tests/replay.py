@@ -65,10 +65,10 @@ def lines_by_file(lines: list[dict]) -> dict:
     return out
 
 
-def replay(tables_dir: str, order: str = "batch", store_rows: list[dict] | None = None):
-    """Outcomes {(batch_id, path): (station, status, n)} and the final records."""
+def replay(tables_dir: str, order: str = "batch", store_rows: list[dict] | None = None, without: int | None = None):
+    """Outcomes {(batch_id, path): (station, status, n)} and the final records; batch ``without`` never arrives."""
     batches = load(tables_dir, "landing_batches")
-    files = discovered(load(tables_dir, "landing_files"))
+    files = [f for f in discovered(load(tables_dir, "landing_files")) if f["batch_id"] != without]
     by_file = lines_by_file(load(tables_dir, "landing_lines"))
     rows = load(tables_dir, "stored_records") if store_rows is None else store_rows
     store = {(r["station_id"], r["date"]) for r in rows}
