@@ -21,6 +21,10 @@ ORDER = 4
 SYMBOLS = 64
 START, REPEAT = 63, 62
 FILTER_BITS = 1 << 26
+#: Words and pairs that a task holds while it counts them.
+HELD_KEYS = 1 << 20
+#: Up to so many ids of trusted documents go to every executor (64 MB); more are joined by a shuffle.
+BROADCAST_IDS = 8_000_000
 
 
 def _symbol_table() -> np.ndarray:
@@ -156,33 +160,51 @@ def train(texts: DataFrame) -> tuple[np.ndarray, int]:
 
 
 def passages(texts: DataFrame, model, shards: int) -> DataFrame:
-    """How often trusted texts have each word and each pair of words, by shard, summed over a few texts at a time.
+    """How often trusted texts have each word and each pair of words, by shard, summed over many texts at a time.
 
     A row holds the ``keys`` of a shard, their ``counts``, and ``spelled``: the mean surprise of their letters.
     """
 
+    def packed(keys: np.ndarray, n: np.ndarray, spelled: np.ndarray) -> pa.RecordBatch:
+        means = (spelled / n).astype(np.float16)
+        shard, keys = _shard(keys, shards), keys.astype(np.uint32)
+        order = np.lexsort((keys, shard))
+        cuts = np.searchsorted(shard[order], np.arange(shards + 1))
+        parts = [(i, order[x:y]) for i, (x, y) in enumerate(zip(cuts, cuts[1:])) if y > x]
+        return pa.RecordBatch.from_arrays([
+            pa.array([i for i, _ in parts], pa.int32()),
+            pa.array([_packed(np.diff(keys[own], prepend=np.uint32(0))) for _, own in parts], pa.binary()),
+            pa.array([_packed(n[own].astype(np.int32)) for _, own in parts], pa.binary()),
+            pa.array([_packed(means[own]) for _, own in parts], pa.binary()),
+        ], ["shard", "keys", "counts", "spelled"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams = Grams()
+        grams, held, size = Grams(), [], 0
         for batch in (part for whole in batches for part in slices(whole, 0)):
-            found, bounds = grams(batch.column(0))
+            found, _ = grams(batch.column(0))
             costs = np.append(0, np.cumsum(model.value[found], dtype=np.float64))
             seen, _, spelled = grams.passages(costs)
-            keys, at, n = np.unique(seen, return_inverse=True, return_counts=True)
-            means = (np.bincount(at, spelled, len(keys)) / n).astype(np.float16)
-            shard, keys = _shard(keys, shards), keys.astype(np.uint32)
-            order = np.lexsort((keys, shard))
-            cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-            parts = [(i, order[x:y]) for i, (x, y) in enumerate(zip(cuts, cuts[1:])) if y > x]
-            yield pa.RecordBatch.from_arrays([
-                pa.array([i for i, _ in parts], pa.int32()),
-                pa.array([_packed(np.diff(keys[own], prepend=np.uint32(0))) for _, own in parts], pa.binary()),
-                pa.array([_packed(n[own].astype(np.int32)) for _, own in parts], pa.binary()),
-                pa.array([_packed(means[own]) for _, own in parts], pa.binary()),
-            ], ["shard", "keys", "counts", "spelled"])
+            held.append(_summed([(seen, np.ones(len(seen), np.int64), spelled)]))
+            size += len(held[-1][0])
+            if size > HELD_KEYS:
+                held = [_summed(held)]
+                size = len(held[0][0])
+                if 2 * size > HELD_KEYS:
+                    yield packed(*held[0])
+                    held, size = [], 0
+        yield packed(*_summed(held))
 
     return texts.select("text").mapInArrow(count, "shard int, keys binary, counts binary, spelled binary")
 
 
+def _summed(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys of (keys, counts, costs), with their counts and costs added up."""
+    nothing = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0)
+    keys, n, costs = (np.concatenate(column) for column in zip(nothing, *parts))
+    keys, at = np.unique(keys, return_inverse=True)
+    return keys, np.bincount(at, n, len(keys)), np.bincount(at, costs, len(keys))
+
+
 def _shard(grams: np.ndarray, shards: int) -> np.ndarray:
     """The upper half of a hash names the shard; the lower half is the key in it."""
     return ((grams >> np.uint64(32)) % np.uint64(shards)).astype(np.int32)
@@ -296,8 +318,19 @@ def with_surprise(docs: DataFrame, trusted: DataFrame, carry: Column, text_col:
     return answered.groupBy("batch").applyInArrow(total, f"row {row_type}, surprise double, held_out double")
 
 
+def _trusted_texts(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts of the ``rows`` whose doc_id is in ``ids``, to be read more than once.
+
+    Few ids are sent to where the texts are, which then need no room of their own.  Beyond BROADCAST_IDS, the texts are
+    joined with them and written.
+    """
+    if ids.count() <= BROADCAST_IDS:
+        return rows.join(F.broadcast(ids), "doc_id", "left_semi").select("text")
+    return checkpoint(_members(rows, ids).select("text"), "trusted")
+
+
 def _members(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The ``rows`` whose doc_id is in ``ids``.
+    """The ``rows`` whose doc_id is in ``ids``, however many these are.
 
     A bitmap of FILTER_BITS hashed ids, of one size for any input, drops most of the others before the join moves texts.
     """
@@ -328,7 +361,7 @@ def judge(
     any character are accepted, and so is everything if nothing is trusted.
     """
     good = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct()
-    texts = checkpoint(_members(texts_of(docs, id_col, text_col), good).select("text"), "trusted")
+    texts = _trusted_texts(texts_of(docs, id_col, text_col), good)
     key = F.struct(docs[id_col].alias("doc_id"), docs[lang_col].alias("lang"))
     found = with_surprise(docs, texts, key, text_col).select("row.*", "surprise", "held_out")
     found = found.join(good.withColumn("known", F.lit(True)), "doc_id", "left")

@@ -4,7 +4,7 @@ import random
 from corpus import SCHEMA, documents, say
 from pyspark.sql import functions as F
 
-from dailywx.llm import jobs
+from dailywx.llm import jobs, quality
 from dailywx.llm.contamination import clean_documents, find_passages, words_of
 from dailywx.llm.licenses import NOTICES, NoticeAutomaton, scan_licenses
 from dailywx.llm.page_text import PageModel, extract_text
@@ -64,6 +64,17 @@ def test_quality_knows_words_and_their_order(spark):
     assert len(found) == 63 and 1.1 * found[100] < min(found[101], found[102]), found
 
 
+def test_many_trusted_ids_give_the_same_result(spark, monkeypatch):
+    made = random.Random(7)
+    docs = spark.createDataFrame([(i, say(made, 30), "en", "x") for i in range(80)], SCHEMA)
+    trusted = spark.range(0, 80, 2).withColumnRenamed("id", "doc_id")
+    scores = lambda: {r.row.doc_id: (round(r.surprise, 2), r.accepted) for r in judge(docs, trusted).collect()}
+    few = scores()
+    monkeypatch.setattr(quality, "BROADCAST_IDS", 0)
+    monkeypatch.setattr(quality, "HELD_KEYS", 50)
+    assert scores() == few and len(few) == 80
+
+
 def test_licence_phrases_and_notices(spark):
     rows = [
         (1, "Code. Released under the MIT\nLicense, and the mit license.", "en", "x"), (2, "Licensed under CC BY-NC 4.0.", "en", "x"),
