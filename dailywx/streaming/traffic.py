@@ -51,7 +51,8 @@ class TrafficMonitor:
     def _add(self, requests: DataFrame, epoch: int) -> None:
         counts = count_requests(requests).withColumn("epoch", F.lit(epoch).cast("bigint"))
         (
-            counts.coalesce(1)
+            # A few files; coalesce() would instead sum up all partitions within as many tasks, each with its own memory.
+            counts.repartition(4, "day")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("epoch")
