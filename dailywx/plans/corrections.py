@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dailywx.operators.admission import duplicate_date_files, file_dates, parsed_records
+from dailywx.operators.admission import file_days, file_facts
 from dailywx.plans.ingest import stage_lines
 from dailywx.plans.store import CorrectedRecordsTable, HistoryTable
 from dailywx.schemas import FILE_KEY, MEASURES, RECORD_COLUMNS, RECORD_KEY
@@ -21,11 +21,13 @@ from dailywx.sources.tables import Landing
 
 def delivered_records(landing: Landing) -> DataFrame:
     """The records of all usable files, with their batch: public columns, source_batch_id, source_opened_at."""
-    records = parsed_records(stage_lines(landing))
-    repeating = duplicate_date_files(file_dates(records)).select(*FILE_KEY)
+    staged = stage_lines(landing)
+    facts = file_facts(file_days(staged))
+    unusable = facts.where(F.col("first_bad_line").isNotNull() | (F.col("n_repeated_lines") > 0)).select(*FILE_KEY)
     batches = landing.batches.select("batch_id", F.col("opened_at").alias("source_opened_at"))
     return (
-        records.join(repeating, FILE_KEY, "left_anti")
+        staged.where("four")
+        .join(checkpoint(unusable, "unusable"), FILE_KEY, "left_anti")
         .join(batches, "batch_id")
         .select(*RECORD_COLUMNS, F.col("batch_id").alias("source_batch_id"), "source_opened_at")
     )
