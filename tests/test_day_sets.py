@@ -65,3 +65,11 @@ def test_unusual_fields_parse_as_before(spark):
     rows = spark.createDataFrame([(k,) for k in [*ints, *dates]], "t string").select("t", parse_int32(F.col("t")).alias("i"), parse_compact_date(F.col("t")).alias("d")).collect()
     assert {r.t: r.i for r in rows if r.t in ints} == ints
     assert {r.t: r.d for r in rows if r.t in dates} == dates
+
+
+def test_plain_and_padded_fields_parse_by_value(spark):
+    ints = {"  227": 227, "227  ": 227, " -64": -64, "-0": 0, "00": 0, "+178": 178, "\t5 ": 5, " 12.5": None, "1e3": None, "2 7": None, "-2147483648": -2147483648}
+    dates = {"99991231": dt.date(9999, 12, 31), "10000101": dt.date(1000, 1, 1), "09991231": dt.date(999, 12, 31), "20201301": None, "20200100": None, "20200431": None, "+2020010": None, "2020010.": None}
+    rows = spark.createDataFrame([(k,) for k in [*ints, *dates]], "t string").select("t", parse_int32(F.col("t")).alias("i"), parse_compact_date(F.col("t")).alias("d")).collect()
+    assert {r.t: r.i for r in rows if r.t in ints} == ints
+    assert {r.t: r.d for r in rows if r.t in dates} == dates
