@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dailywx.operators.admission import admitted_records
+from dailywx.operators.admission import admitted_records, file_days
 from dailywx.operators.lines import discover
 from dailywx.plans.ingest import judge_in_order, stage_lines
 from dailywx.plans.store import RecordsTable, YearlyTable
@@ -62,7 +62,7 @@ def withdraw_batch(
     others = _deliveries_of(landing, stations, batch_id)
     staged = stage_lines(others)
     earlier = table.seed if table.seed is not None else table.spark.createDataFrame([], RECORDS_SCHEMA)
-    after = admitted_records(staged, judge_in_order(others, earlier.select(*RECORD_KEY), staged=staged))
+    after = admitted_records(staged, judge_in_order(others, earlier.select(*RECORD_KEY), checkpoint(file_days(staged))))
     before = table.loaded().join(stations, "station_id", "left_semi")
     changes = checkpoint(differences(before, after), "withdrawal")
     corrected = YearlyTable(table.spark, f"{root}/records", RECORDS_SCHEMA, RECORD_KEY, F.year("date"), seed=table.records()).ensure()

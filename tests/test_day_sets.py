@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from dailywx.functions.days import block_of, dates_in, day_bit
 from dailywx.functions.values import parse_compact_date, parse_int32
 from dailywx.operators import admission
+from dailywx.plans import store
 from dailywx.plans.ingest import stage_lines
 from dailywx.sources.station_files import read_station_directories
 from dailywx.sources.tables import Landing
-from dailywx.schemas import LANDING_BATCHES_SCHEMA, LANDING_FILES_SCHEMA, LANDING_LINES_SCHEMA
+from dailywx.schemas import LANDING_BATCHES_SCHEMA, LANDING_FILES_SCHEMA, LANDING_LINES_SCHEMA, MEASURES
 
 T0 = dt.datetime(2025, 1, 1)
 
@@ -73,3 +74,12 @@ def test_plain_and_padded_fields_parse_by_value(spark):
     rows = spark.createDataFrame([(k,) for k in [*ints, *dates]], "t string").select("t", parse_int32(F.col("t")).alias("i"), parse_compact_date(F.col("t")).alias("d")).collect()
     assert {r.t: r.i for r in rows if r.t in ints} == ints
     assert {r.t: r.d for r in rows if r.t in dates} == dates
+
+
+def test_a_large_load_is_sorted_in_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "ROWS_PER_FILE", 100)
+    table = store.RecordsTable(spark, str(tmp_path / "records")).ensure()
+    rows = spark.range(1000).select(F.lit("A").alias("station_id"), F.date_from_unix_date(F.col("id").cast("int")).alias("date"), *[F.lit(1).alias(c) for c in MEASURES])
+    table.append(rows, spark.createDataFrame([(1, 1000), (2, 0)], "batch_id long, n_records long"))
+    assert table.records().count() == 1000 and table.committed_batches().count() == 2
+    assert len(list((tmp_path / "records" / "loads").glob("load_id=*/*.parquet"))) > 5
