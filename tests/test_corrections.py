@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from dailywx.operators.rollups import upsert_statistics
 from dailywx.plans.corrections import extend_history, merge_corrected_files
@@ -78,3 +79,17 @@ def test_a_refresh_leaves_the_files_of_other_years(spark, tmp_path):
     }
     table.update(stats(), upsert_statistics)
     assert table.current([1992]).count() == 2
+
+
+def test_a_change_is_merged_once(spark, tmp_path):
+    merged = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(station_id):
+        merged.add(1)
+        return station_id
+
+    table = StatisticsTable(spark, str(tmp_path / "statistics")).ensure()
+    changes = spark.createDataFrame([("A", 1990 + i, 1.0, 1.0, 1.0) for i in range(20)], STATISTICS_SCHEMA)
+    table.update(changes, lambda stored, new: new.withColumn("station_id", counted("station_id")))
+    assert table.current().count() == merged.value == 20
