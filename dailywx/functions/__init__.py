@@ -1,4 +1,4 @@
-"""Column expressions used by the operators; all are built-in Spark functions."""
+"""Column expressions used by the operators: built-in Spark functions, and Arrow functions that parse fields."""
 
 from dailywx.functions.text import split_fields, strip_space, trim_field
 from dailywx.functions.values import (

@@ -1,14 +1,16 @@
 """Day sets against plain dates, and how much one task of a job gets to do, on tables made up for the test."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from dailywx.functions.days import block_of, dates_in, day_bit
 from dailywx.functions.values import parse_compact_date, parse_int32
 from dailywx.operators import admission
+from dailywx.operators.lines import stage_columns
 from dailywx.plans import store
-from dailywx.plans.ingest import stage_lines
+from dailywx.plans.ingest import classified_lines, stage_lines
 from dailywx.sources.station_files import read_station_directories
 from dailywx.sources.tables import Landing
 from dailywx.schemas import LANDING_BATCHES_SCHEMA, LANDING_FILES_SCHEMA, LANDING_LINES_SCHEMA, MEASURES
@@ -83,3 +85,13 @@ def test_a_large_load_is_sorted_in_several_tasks(spark, tmp_path, monkeypatch):
     table.append(rows, spark.createDataFrame([(1, 1000), (2, 0)], "batch_id long, n_records long"))
     assert table.records().count() == 1000 and table.committed_batches().count() == 2
     assert len(list((tmp_path / "records" / "loads").glob("load_id=*/*.parquet"))) > 5
+
+
+def test_the_line_parse_makes_no_long_generated_method(spark, capsys):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # a plan shows its code only when it is final
+    try:
+        stage_columns(classified_lines(_landing(spark, {(1, "A.txt"): ["20200101"]}))).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 3000, sizes
