@@ -35,15 +35,15 @@ def delivered_records(landing: Landing) -> DataFrame:
 
 def latest_records(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """One row per station-day, from the latest batch that has it; stored rows without a batch are older than all."""
-    rows = stored.unionByName(delivered)
-    latest = F.max_by(F.struct(*rows.columns), F.struct("source_opened_at", "source_batch_id"))
-    return rows.groupBy(*RECORD_KEY).agg(latest.alias("_row")).select("_row.*")
+    in_order = Window.partitionBy(*RECORD_KEY).orderBy("source_opened_at", "source_batch_id")
+    rows = stored.unionByName(delivered).withColumn("_replaced", F.lead(F.lit(True)).over(in_order))
+    return rows.where(F.col("_replaced").isNull()).drop("_replaced")
 
 
 def merge_corrected_files(landing: Landing, table: CorrectedRecordsTable) -> None:
     """Bring the landing batches' new and corrected station-days into ``table``; no station-day is ever removed."""
     table.ensure()
-    table.update(checkpoint(delivered_records(landing), "delivered"), latest_records)
+    table.update(delivered_records(landing), latest_records)
 
 
 def record_versions(known: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -65,4 +65,4 @@ def record_versions(known: DataFrame, delivered: DataFrame) -> DataFrame:
 def extend_history(landing: Landing, table: HistoryTable) -> None:
     """Add the versions that the landing batches open to ``table``."""
     table.ensure()
-    table.update(checkpoint(delivered_records(landing), "delivered"), record_versions)
+    table.update(delivered_records(landing), record_versions)

@@ -2,12 +2,13 @@
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from dailywx.operators.rollups import upsert_statistics
-from dailywx.plans.corrections import extend_history, merge_corrected_files
+from dailywx.plans.corrections import extend_history, latest_records, merge_corrected_files
 from dailywx.plans.store import CorrectedRecordsTable, HistoryTable, StatisticsTable
 from dailywx.schemas import LANDING_BATCHES_SCHEMA, LANDING_FILES_SCHEMA, LANDING_LINES_SCHEMA, RECORDS_SCHEMA, STATISTICS_SCHEMA
 from dailywx.sources.tables import Landing
@@ -93,3 +94,9 @@ def test_a_change_is_merged_once(spark, tmp_path):
     changes = spark.createDataFrame([("A", 1990 + i, 1.0, 1.0, 1.0) for i in range(20)], STATISTICS_SCHEMA)
     table.update(changes, lambda stored, new: new.withColumn("station_id", counted("station_id")))
     assert table.current().count() == merged.value == 20
+
+
+def test_the_latest_records_take_one_sort(spark, tmp_path, capsys):
+    stored = CorrectedRecordsTable(spark, str(tmp_path / "records"), seed=_seed(spark)).ensure().current()
+    latest_records(stored, stored).explain()
+    assert len(re.findall(r"\bSort \[", capsys.readouterr().out)) == 1
