@@ -3,8 +3,10 @@
 import datetime as dt
 import re
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from dailywx.functions import values
 from dailywx.functions.days import block_of, dates_in, day_bit
 from dailywx.functions.values import parse_compact_date, parse_int32
 from dailywx.operators import admission
@@ -78,6 +80,13 @@ def test_plain_and_padded_fields_parse_by_value(spark):
     assert {r.t: r.d for r in rows if r.t in dates} == dates
 
 
+def test_repeated_measures_are_parsed_once(monkeypatch):
+    parsed, extract = [], values.pc.extract_regex
+    monkeypatch.setattr(values.pc, "extract_regex", lambda texts, pattern: parsed.append(len(texts)) or extract(texts, pattern))
+    assert parse_int32.func(pa.array(["-5", None, " 7", "x"] * 100)).to_pylist() == [-5, None, 7, None] * 100
+    assert parsed == [3]
+
+
 def test_a_large_load_is_sorted_in_several_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store, "ROWS_PER_FILE", 100)
     table = store.RecordsTable(spark, str(tmp_path / "records")).ensure()
